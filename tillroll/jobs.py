@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics
+from tillroll.operators import analytics, quality, transforms
 from tillroll.sources.tables import read_table
 
 
@@ -142,3 +142,80 @@ def basket_size_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.basket_size_stats(
         _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.ORDER_ITEMS)
     )
+
+
+# ---------------------------------------------------------------------------
+# Data quality and row rewrites
+# ---------------------------------------------------------------------------
+
+
+def _shop(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, source_dir, name) for name in schemas.TABLES}
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(_shop(spark, source_dir))
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_key(_shop(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(_shop(spark, source_dir))
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_key(_shop(spark, source_dir))
+
+
+def check_refund_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_refund_rule(_t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.PAYMENTS))
+
+
+def repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _shop(spark, source_dir)
+    tables["upload_lines"] = _t(spark, source_dir, "upload_lines")
+    return quality.repeated_rows(tables)
+
+
+def duplicate_emails_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_emails_normalized(_t(spark, source_dir, schemas.USERS))
+
+
+def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_total_mismatch(
+        _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.ORDER_ITEMS)
+    )
+
+
+def reprice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.reprice_lines(_t(spark, source_dir, schemas.ORDER_ITEMS))
+
+
+def price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.price_drift(_t(spark, source_dir, schemas.ORDER_ITEMS), _t(spark, source_dir, schemas.PRODUCTS))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.payment_reconciliation(
+        _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.PAYMENTS)
+    )
+
+
+def backfill_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transforms.backfill_order_totals(
+        _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.ORDER_ITEMS)
+    )
+
+
+def flatten_address(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transforms.flatten_address(_t(spark, source_dir, schemas.ORDERS))
+
+
+def dense_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transforms.dense_ids(_t(spark, source_dir, schemas.ORDER_ITEMS))
+
+
+def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transforms.late_orders(_t(spark, source_dir, schemas.ORDERS))

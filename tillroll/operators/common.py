@@ -33,13 +33,27 @@ def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank_col: str
     )
 
 
-def range_buckets(df: DataFrame, order_cols, buckets: int, bucket_col: str = "_bucket") -> DataFrame:
-    """Tag rows with contiguous, ordered key ranges (bucket 0 holds the smallest keys).
-
-    ``repartitionByRange`` samples the keys to pick balanced boundaries, so
-    every bucket holds a similar number of rows whatever the key distribution.
+def ordered_ranges(df: DataFrame, order_cols, buckets: int) -> DataFrame:
+    """Split rows into contiguous key ranges, tagged and numbered inside each range.
+
+    Adds ``_bucket`` (0 holds the smallest keys) and ``_pos`` (1-based position
+    inside the range in ``order_cols`` order). ``repartitionByRange`` samples
+    the keys to pick balanced boundaries, so every range holds a similar
+    number of rows whatever the key distribution. Within a sorted partition,
+    ``monotonically_increasing_id`` counts rows in order (its low 33 bits are
+    the row's index in the partition), so no further shuffle is needed.
+
+    The result is checkpointed to the session's checkpoint folder: the range
+    boundaries come from a sample, and every later use of the ranges must see
+    the same boundaries, including after a lost executor.
     """
-    return df.repartitionByRange(buckets, *order_cols).withColumn(bucket_col, F.spark_partition_id())
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(buckets, *order_cols).sortWithinPartitions(*order_cols)
+    index_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    tagged = ranged.withColumn("_bucket", F.spark_partition_id()).withColumn("_pos", index_in_partition + 1)
+    return tagged.checkpoint(eager=True)
 
 
 def default_buckets(df: DataFrame) -> int:
