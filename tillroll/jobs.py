@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.operators import analytics, quality, transforms
-from tillroll.sources.tables import read_table
+from tillroll.plans import analytics_run, ingest, report
+from tillroll.session import new_work_dir
+from tillroll.sources import csv_files
+from tillroll.sources.tables import read_table, table_exists
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -219,3 +222,56 @@ def dense_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return transforms.late_orders(_t(spark, source_dir, schemas.ORDERS))
+
+
+# ---------------------------------------------------------------------------
+# Reports, batch runs and loads
+# ---------------------------------------------------------------------------
+
+
+def _existing_shop(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The shop tables present in ``source_dir``; missing ones are skipped."""
+    return {
+        name: _t(spark, source_dir, name) for name in schemas.TABLES if table_exists(spark, source_dir, name)
+    }
+
+
+def profile_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.profile_datasets(spark, _existing_shop(spark, source_dir))
+
+
+def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.table_counts(spark, _shop(spark, source_dir))
+
+
+def kpi_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.kpi_preview(_existing_shop(spark, source_dir))
+
+
+def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.health_report(spark, _existing_shop(spark, source_dir))
+
+
+def run_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics_run.stack_results(analytics_run.run_analytics(_shop(spark, source_dir)))
+
+
+def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics_run.run_sql(spark, _shop(spark, source_dir), analytics_run.STATUS_REVENUE_SQL)
+
+
+def rebuild_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.rebuild_tables(spark, _shop(spark, source_dir), new_work_dir(spark, "warehouse"))
+
+
+def ingest_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_dataset(spark, _shop(spark, source_dir), new_work_dir(spark, "warehouse"))
+
+
+def ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_quarantine(spark, _shop(spark, source_dir), new_work_dir(spark, "warehouse"))
+
+
+def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = csv_files.write_csv(_t(spark, source_dir, schemas.ORDERS), new_work_dir(spark, "orders-csv"))
+    return csv_files.read_csv(spark, folder, schemas.SCHEMAS[schemas.ORDERS])
