@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.operators import analytics, quality, transforms
-from tillroll.plans import analytics_run, ingest, report
+from tillroll.plans import analytics_run, ingest, report, uploads_append
 from tillroll.session import new_work_dir
-from tillroll.sources import csv_files
-from tillroll.sources.tables import read_table, table_exists
+from tillroll.sources import csv_files, uploads
+from tillroll.sources.tables import Warehouse, read_table, table_exists
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -275,3 +275,41 @@ def ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = csv_files.write_csv(_t(spark, source_dir, schemas.ORDERS), new_work_dir(spark, "orders-csv"))
     return csv_files.read_csv(spark, folder, schemas.SCHEMAS[schemas.ORDERS])
+
+
+# ---------------------------------------------------------------------------
+# Uploaded CSV files
+# ---------------------------------------------------------------------------
+
+
+def _uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _t(spark, source_dir, "upload_lines")
+
+
+def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uploads.scan_target(_uploads(spark, source_dir), "orders")
+
+
+def upload_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uploads.file_audit(_uploads(spark, source_dir))
+
+
+def upload_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined records; the parseable ones are written per target as typed rows."""
+    lines = _uploads(spark, source_dir)
+    out = new_work_dir(spark, "upload-records")
+    quarantine = uploads.record_quarantine(lines).checkpoint(eager=True)
+    for target, df in uploads.all_typed_records(lines).items():
+        clean = df.where(uploads.record_reason(df).isNull())
+        clean.select("file_id", "line_no", *schemas.column_names(uploads.TARGETS[target])).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/{target}")
+    quarantine.write.mode("overwrite").parquet(f"{out}/_quarantine")
+    return quarantine
+
+
+def append_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exported tables into a new warehouse, then append the uploaded files."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    warehouse.refresh(_shop(spark, source_dir))
+    return uploads_append.append_uploads(spark, _uploads(spark, source_dir), warehouse, "uploads")

@@ -86,12 +86,21 @@ class Warehouse:
         snaps = self.snapshots()
         return f"{self.root}/{snaps[-1]}" if snaps else None
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, exclude_batch: str | None = None) -> DataFrame:
+        """The current rows of ``table``; ``exclude_batch`` leaves one appended batch out."""
         snap = self.current()
         if snap is None:
             raise FileNotFoundError(f"no committed tables under {self.root}")
         # Each table folder holds one ``batch=<name>`` folder per write.
-        return conform(self.spark.read.parquet(f"{snap}/{table}"), table)
+        df = self.spark.read.parquet(f"{snap}/{table}")
+        if exclude_batch is not None:
+            df = df.where(F.col("batch") != F.lit(self._batch_folder(exclude_batch)))
+        return conform(df, table)
+
+    @staticmethod
+    def _batch_folder(batch_name: str) -> str:
+        # A fixed prefix keeps the partition values text, never inferred as numbers.
+        return f"add-{batch_name}"
 
     def read_all(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in schemas.TABLES}
@@ -116,7 +125,7 @@ class Warehouse:
         snap = self.current()
         if snap is None:
             raise FileNotFoundError(f"no committed tables under {self.root}")
-        conform(df, table).write.mode("overwrite").parquet(f"{snap}/{table}/batch={batch_name}")
+        conform(df, table).write.mode("overwrite").parquet(f"{snap}/{table}/batch={self._batch_folder(batch_name)}")
 
     def register_views(self) -> None:
         for table in schemas.TABLES:
