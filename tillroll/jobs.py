@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics, quality, transforms
+from tillroll.operators import analytics, generate, quality, transforms
 from tillroll.plans import analytics_run, ingest, report, uploads_append
 from tillroll.session import new_work_dir
 from tillroll.sources import csv_files, uploads
@@ -313,3 +313,61 @@ def append_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
     warehouse.refresh(_shop(spark, source_dir))
     return uploads_append.append_uploads(spark, _uploads(spark, source_dir), warehouse, "uploads")
+
+
+# ---------------------------------------------------------------------------
+# Table generation, sized like the given tables
+# ---------------------------------------------------------------------------
+
+
+def _distinct_count(df: DataFrame, column: str) -> int:
+    return df.select(column).where(df[column].isNotNull()).distinct().count()
+
+
+def gen_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many stand-in users as the users table has distinct ids."""
+    return generate.gen_users(spark, _distinct_count(_t(spark, source_dir, schemas.USERS), "user_id"))
+
+
+def gen_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many stand-in products as the catalog has."""
+    return generate.gen_products(spark, _distinct_count(_t(spark, source_dir, schemas.PRODUCTS), "product_id"))
+
+
+def gen_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many orders as the orders table has, for the users table's users."""
+    return generate.gen_orders(
+        spark,
+        _t(spark, source_dir, schemas.USERS),
+        _distinct_count(_t(spark, source_dir, schemas.ORDERS), "order_id"),
+    )
+
+
+def gen_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines for every order of the orders table, from the catalog's products."""
+    return generate.gen_order_items(
+        spark, _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.PRODUCTS)
+    )
+
+
+def gen_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One payment per order of the orders table, after back-filling totals from its lines."""
+    filled = transforms.backfill_order_totals(
+        _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.ORDER_ITEMS)
+    )
+    return generate.gen_payments(filled)
+
+
+def generate_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full synthetic data set as large as the given tables, written as CSV folders."""
+    counts = {
+        name: _distinct_count(_t(spark, source_dir, name), schemas.PRIMARY_KEYS[name])
+        for name in (schemas.USERS, schemas.PRODUCTS, schemas.ORDERS)
+    }
+    return generate.generate_dataset(
+        spark,
+        new_work_dir(spark, "generated"),
+        users=counts[schemas.USERS],
+        products=counts[schemas.PRODUCTS],
+        orders=counts[schemas.ORDERS],
+    )
