@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics, generate, quality, transforms
+from tillroll.operators import analytics, approx, generate, identity, quality, transforms
 from tillroll.plans import analytics_run, ingest, report, uploads_append
 from tillroll.session import new_work_dir
 from tillroll.sources import csv_files, uploads
@@ -371,3 +371,24 @@ def generate_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
         products=counts[schemas.PRODUCTS],
         orders=counts[schemas.ORDERS],
     )
+
+
+# ---------------------------------------------------------------------------
+# Approximate aggregates and account groups
+# ---------------------------------------------------------------------------
+
+
+def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers(_t(spark, source_dir, schemas.ORDERS))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_t(spark, source_dir, schemas.ORDERS))
+
+
+def heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.heavy_products(_t(spark, source_dir, schemas.ORDER_ITEMS))
+
+
+def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.user_identity_groups(_t(spark, source_dir, schemas.USERS))
