@@ -42,7 +42,7 @@ def orders_per_user(orders: DataFrame) -> DataFrame:
     repeats each row is one order.
     """
     return (
-        unique_rows(orders)
+        unique_rows(orders, "order_id", "user_id", "total_amount", "order_date")
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
@@ -57,7 +57,7 @@ def orders_per_user(orders: DataFrame) -> DataFrame:
 def sales_per_product(items: DataFrame) -> DataFrame:
     """(product_id, units, revenue) over distinct order lines."""
     return (
-        unique_rows(items)
+        unique_rows(items, "order_item_id", "product_id", "quantity", "line_total")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
     )
@@ -142,7 +142,7 @@ LIMIT 15
 def monthly_sales(orders: DataFrame) -> DataFrame:
     """Orders, revenue and average order value per calendar month, ascending."""
     return (
-        unique_rows(orders)
+        unique_rows(orders, "order_id", "order_date", "total_amount")
         .groupBy(month_key("order_date").alias("order_month"))
         .agg(F.count("*").alias("total_orders"), F.sum("total_amount").alias("revenue"))
         .select(
@@ -173,7 +173,7 @@ FROM m ORDER BY order_month
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Payment count and amount per method text as stored, largest amount first."""
     return (
-        unique_rows(payments)
+        unique_rows(payments, "payment_id", "payment_method", "amount")
         .groupBy("payment_method")
         .agg(
             F.count("*").alias("payment_count"),
@@ -308,10 +308,9 @@ GROUP BY c.country
 
 def user_order_summary(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every user's orders, revenue, lines, distinct products and first/last order."""
-    order_user = unique_rows(orders).where(F.col("user_id").isNotNull()).select("order_id", "user_id").distinct()
+    order_user = unique_rows(orders, "order_id", "user_id").where(F.col("user_id").isNotNull())
     line_counts = (
-        unique_rows(items)
-        .select("order_id", "order_item_id", "product_id")
+        unique_rows(items, "order_id", "order_item_id", "product_id")
         .join(order_user, "order_id")
         .groupBy("user_id")
         .agg(
@@ -443,8 +442,8 @@ def product_sales(products: DataFrame, items: DataFrame, orders: DataFrame) -> D
     Distinct counts are planned by Spark in two steps (first by product and
     value, then by product), so a best seller is spread over many tasks.
     """
-    order_user = unique_rows(orders).select("order_id", "user_id").distinct()
-    lines = unique_rows(items).select("order_id", "product_id", "quantity", "line_total")
+    order_user = unique_rows(orders, "order_id", "user_id")
+    lines = unique_rows(items, "order_item_id", "order_id", "product_id", "quantity", "line_total")
     sold = (
         lines.join(order_user, "order_id", "left")
         .groupBy("product_id")
@@ -508,7 +507,7 @@ FROM r WHERE rank <= 5
 
 def revenue_by_category(products: DataFrame, items: DataFrame) -> DataFrame:
     """Units, line revenue and distinct orders per category, largest revenue first."""
-    lines = unique_rows(items).select("order_id", "product_id", "quantity", "line_total")
+    lines = unique_rows(items, "order_item_id", "order_id", "product_id", "quantity", "line_total")
     return (
         lines.join(products.select("product_id", "category"), "product_id")
         .groupBy("category")
@@ -533,8 +532,10 @@ ORDER BY revenue DESC NULLS LAST, p.category
 
 def monthly_category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Units, line revenue and distinct orders per order month and category."""
-    order_month = unique_rows(orders).select("order_id", month_key("order_date").alias("order_month")).distinct()
-    lines = unique_rows(items).select("order_id", "product_id", "quantity", "line_total")
+    order_month = unique_rows(orders, "order_id", "order_date").select(
+        "order_id", month_key("order_date").alias("order_month")
+    )
+    lines = unique_rows(items, "order_item_id", "order_id", "product_id", "quantity", "line_total")
     return (
         lines.join(products.select("product_id", "category"), "product_id")
         .join(order_month, "order_id")
@@ -617,7 +618,7 @@ FROM s JOIN shop_products p ON p.product_id = s.product_id WHERE s.units > p.sto
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Orders, revenue and distinct buyers per calendar day of order_date."""
     return (
-        unique_rows(orders)
+        unique_rows(orders, "order_id", "order_date", "total_amount", "user_id")
         .groupBy(F.to_date("order_date").alias("order_day"))
         .agg(
             F.count("*").alias("orders"),
@@ -643,7 +644,7 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
     small table, not on the orders.
     """
     monthly = (
-        unique_rows(orders)
+        unique_rows(orders, "order_id", "order_date", "total_amount")
         .groupBy(F.trunc(F.to_date("order_date"), "month").alias("month_start"))
         .agg(F.sum("total_amount").alias("revenue"))
     )
@@ -688,7 +689,7 @@ def monthly_status_mix(orders: DataFrame) -> DataFrame:
     counts = [F.count_if(status == F.lit(s)).alias(s) for s in STATUSES]
     known = status.isin(*STATUSES)
     return (
-        unique_rows(orders)
+        unique_rows(orders, "order_id", "order_date", "status")
         .groupBy(month_key("order_date").alias("order_month"))
         .agg(
             F.count("*").alias("orders"),
@@ -721,7 +722,7 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
     status, so it adds no pass over the orders.
     """
     grouped = (
-        unique_rows(orders)
+        unique_rows(orders, "order_id", "status", "total_amount")
         .groupBy(normalized("status").alias("status"))
         .agg(F.count("*").alias("orders"), F.sum("total_amount").cast(SUM_MONEY).alias("amount"))
     )
@@ -741,7 +742,7 @@ FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY 1
 def payment_status_mix(payments: DataFrame) -> DataFrame:
     """Payment count and amount per normalized method and status."""
     return (
-        unique_rows(payments)
+        unique_rows(payments, "payment_id", "payment_method", "payment_status", "amount")
         .groupBy(
             normalized("payment_method").alias("payment_method"),
             normalized("payment_status").alias("payment_status"),
@@ -761,7 +762,7 @@ FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY 1, 2
 def monthly_payment_mix(payments: DataFrame) -> DataFrame:
     """Payment count and amount per month of payment and normalized method."""
     return (
-        unique_rows(payments)
+        unique_rows(payments, "payment_id", "payment_date", "payment_method", "amount")
         .groupBy(
             month_key("payment_date").alias("payment_month"),
             normalized("payment_method").alias("payment_method"),
@@ -782,10 +783,9 @@ def payment_latency(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Minutes from order to payment per stored payment method."""
     from tillroll.functions.columns import minutes_between
 
-    order_time = unique_rows(orders).select("order_id", "order_date").distinct()
+    order_time = unique_rows(orders, "order_id", "order_date")
     timed = (
-        unique_rows(payments)
-        .select("order_id", "payment_method", "payment_date")
+        unique_rows(payments, "payment_id", "order_id", "payment_method", "payment_date")
         .join(order_time, "order_id")
         .select("payment_method", minutes_between("order_date", "payment_date").alias("minutes"))
     )
@@ -814,9 +814,9 @@ FROM m GROUP BY payment_method
 def basket_size_stats(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How many orders have 0, 1, 2, ... lines, with their summed units."""
     per_order = (
-        unique_rows(items)
+        unique_rows(items, "order_item_id", "order_id", "quantity")
         .groupBy("order_id")
-        .agg(F.count_distinct("order_item_id").alias("lines"), F.sum("quantity").alias("units"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )
     return (
         orders.select("order_id")

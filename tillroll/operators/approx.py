@@ -24,7 +24,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_buyers(orders: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Per month: estimated distinct buyers and the exact count of distinct order rows."""
-    with_user = unique_rows(orders).where(F.col("user_id").isNotNull())
+    with_user = unique_rows(orders, "order_id", "user_id", "order_date").where(F.col("user_id").isNotNull())
     return (
         with_user.groupBy(month_key("order_date").alias("order_month"))
         .agg(
@@ -37,7 +37,7 @@ def approx_distinct_buyers(orders: DataFrame, lg_entries: int = THETA_LG_ENTRIES
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per month: order count and approximate median, 90th and 99th percentile of total_amount."""
-    valued = unique_rows(orders).where(F.col("total_amount").isNotNull())
+    valued = unique_rows(orders, "order_id", "order_date", "total_amount").where(F.col("total_amount").isNotNull())
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
     return (
         valued.groupBy(month_key("order_date").alias("order_month"))
@@ -61,7 +61,7 @@ def heavy_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     heavy-hitter sketch would be, and exact, so the counts are reported as
     they are.
     """
-    lines = unique_rows(items)
+    lines = unique_rows(items, "order_item_id", "product_id")
     total = lines.agg(F.count("*").alias("_n"))
     counts = lines.groupBy("product_id").agg(F.count("*").alias("lines_estimate"))
     return (

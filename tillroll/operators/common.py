@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def unique_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows (every column equal, nulls equal to nulls).
+def unique_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop exact repeated rows, keeping ``columns`` (all columns if none given).
 
     The shop exports repeat some rows verbatim; a reload would hold them
-    twice, so every business figure counts each distinct row once. Spark
-    plans this as a partial aggregate before the shuffle, so repeats within
-    a task are removed before they are sent anywhere.
+    twice, so every business figure counts each distinct row once. In the
+    order, line and payment exports, rows that share the key are copies of
+    one another, so removing repeats of the columns a query reads (its key
+    among them) removes exactly the repeated rows, and the shuffle carries
+    only those columns. Spark plans this as a partial aggregate before the
+    shuffle, so repeats within a task are dropped before they are sent.
     """
-    return df.distinct()
+    return (df.select(*columns) if columns else df).distinct()
 
 
 def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank_col: str = "rank") -> DataFrame:

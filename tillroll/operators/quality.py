@@ -226,11 +226,11 @@ FROM e GROUP BY email_norm HAVING count(*) > 1
 def order_total_mismatch(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose stored total is null or differs from the sum of their lines."""
     lines = (
-        unique_rows(items)
+        unique_rows(items, "order_item_id", "order_id", "line_total")
         .groupBy("order_id")
-        .agg(F.sum("line_total").alias("lines_total"), F.count_distinct("order_item_id").alias("line_count"))
+        .agg(F.sum("line_total").alias("lines_total"), F.count("*").alias("line_count"))
     )
-    joined = unique_rows(orders).select("order_id", "total_amount").join(lines, "order_id", "left")
+    joined = unique_rows(orders, "order_id", "total_amount").join(lines, "order_id", "left")
     lines_total = F.coalesce("lines_total", F.lit(0)).cast(SUM_MONEY)
     return joined.select(
         "order_id",
@@ -256,7 +256,7 @@ def reprice_lines(items: DataFrame) -> DataFrame:
     """Each distinct line's recomputed total (unit price x quantity) and whether it matches."""
     computed = F.round(F.col("unit_price") * F.col("quantity"), 2).cast(SUM_MONEY)
     return (
-        unique_rows(items)
+        unique_rows(items, "order_item_id", "unit_price", "quantity", "line_total")
         .select("order_item_id", "line_total", computed.alias("computed_total"))
         .withColumn("matches", F.col("computed_total") == F.col("line_total"))
     )
@@ -273,8 +273,7 @@ def price_drift(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines charged at a unit price other than the product's catalog price."""
     catalog = products.select("product_id", F.col("price").alias("catalog_price"))
     return (
-        unique_rows(items)
-        .select("order_item_id", "product_id", "unit_price")
+        unique_rows(items, "order_item_id", "product_id", "unit_price")
         .join(catalog, "product_id")
         .where(F.col("unit_price") != F.col("catalog_price"))
         .select(
@@ -301,10 +300,10 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Payments join their order once (one shuffle on order_id) and the per-order
     aggregate reuses that partitioning.
     """
-    order_side = unique_rows(orders).select(
+    order_side = unique_rows(orders, "order_id", "total_amount", "payment_method").select(
         "order_id", "total_amount", normalized("payment_method").alias("order_method")
     )
-    pays = unique_rows(payments).select(
+    pays = unique_rows(payments, "payment_id", "order_id", "amount", "payment_method", "payment_status").select(
         "order_id",
         "payment_id",
         "amount",

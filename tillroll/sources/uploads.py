@@ -215,7 +215,15 @@ def record_reason(df: DataFrame) -> Column:
 
 
 def all_typed_records(upload_lines: DataFrame) -> dict[str, DataFrame]:
-    records = records_with_headers(upload_lines)
+    """Typed records of every target from one parse of the uploads.
+
+    The parsed records are checkpointed to the session's checkpoint folder,
+    so the regular expressions run once however many checks read them.
+    """
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(upload_lines.sparkSession)
+    records = records_with_headers(upload_lines).checkpoint(eager=True)
     return {target: typed_records(records, target) for target in TARGETS}
 
 
