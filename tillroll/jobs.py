@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics, approx, generate, identity, quality, transforms
+from tillroll.operators import analytics, approx, generate, identity, model, quality, transforms
 from tillroll.plans import analytics_run, ingest, report, uploads_append
 from tillroll.session import new_work_dir
 from tillroll.sources import csv_files, uploads
@@ -392,3 +392,13 @@ def heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.user_identity_groups(_t(spark, source_dir, schemas.USERS))
+
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure probability of every payment attempt, from a model fitted on the earlier attempts."""
+    scores, _ = model.payment_failure_model(
+        _t(spark, source_dir, schemas.ORDERS),
+        _t(spark, source_dir, schemas.PAYMENTS),
+        _t(spark, source_dir, schemas.USERS),
+    )
+    return scores

@@ -18,6 +18,8 @@ other; every step is an aggregation or a join on a key.
 
 from __future__ import annotations
 
+import logging
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ PARENT_TARGET = {schemas.USERS: "users", schemas.ORDERS: "orders"}
 
 LOADED, REJECTED, UNDECIDED = "loaded", "rejected", "undecided"
 
+log = logging.getLogger(__name__)
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -143,8 +147,10 @@ def resolve_outcomes(
     provided = file_keys.where(parent_kinds).select("file_id", F.col("target").alias("parent"), "value")
     file_needs = needs.distinct().checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    started = time.monotonic()
+    for round_no in range(max_rounds):
         if status.where(F.col("status") == UNDECIDED).isEmpty():
+            log.info("upload outcomes settled after %d rounds in %.1fs", round_no, time.monotonic() - started)
             break
         loaded_id = F.when(F.col("status") == LOADED, F.col("file_id"))
         active_id = F.when(F.col("status") != REJECTED, F.col("file_id"))
