@@ -295,3 +295,54 @@ def cascade_delete(
         new_tables[schemas.ORDER_ITEMS] = tables[schemas.ORDER_ITEMS].join(deleted, "order_id", "left_anti")
         Warehouse(spark, warehouse_root).refresh(new_tables)
     return outcomes
+
+
+# ---------------------------------------------------------------------------
+# The two loads' summaries stated in DuckDB SQL over views named like the tables
+# ---------------------------------------------------------------------------
+
+
+def _bad_row_sql(table: str, source: str, parents: dict[str, str]) -> str:
+    """A SQL condition true for rows of ``source`` that break a constraint of ``table``."""
+    key = schemas.PRIMARY_KEYS[table]
+    parts = [f"{key} IS NULL"] + [f"{c} IS NULL" for c in schemas.REQUIRED[table]]
+    parts.append(f"{key} IN (SELECT {key} FROM {source} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+    for column in schemas.UNIQUE.get(table, ()):
+        parts.append(
+            f"{column} IN (SELECT {column} FROM {source} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+        )
+    for fk in schemas.FOREIGN_KEYS:
+        if fk.child == table:
+            parts.append(
+                f"({fk.column} IS NOT NULL AND {fk.column} NOT IN "
+                f"(SELECT {fk.parent_key} FROM {parents[fk.parent]} WHERE {fk.parent_key} IS NOT NULL))"
+            )
+    return " OR ".join(f"({p})" for p in parts)
+
+
+INGEST_DATASET_SQL = (
+    "WITH s AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS source_rows, "
+        f"count(*) FILTER (WHERE {_bad_row_sql(t, t, {p: p for p in schemas.TABLES})}) AS violating_rows FROM {t}"
+        for t in schemas.TABLES
+    )
+    + ") SELECT table_name, source_rows, violating_rows, "
+    "CASE WHEN sum(violating_rows) OVER () = 0 THEN source_rows ELSE 0 END AS loaded_rows FROM s"
+)
+
+_QUARANTINE_CTES = ", ".join(
+    [f"d_{t} AS (SELECT DISTINCT * FROM {t})" for t in schemas.TABLES]
+    + [
+        f"ok_{t} AS (SELECT * FROM d_{t} WHERE NOT coalesce("
+        f"{_bad_row_sql(t, f'd_{t}', {p: f'ok_{p}' for p in schemas.TABLES})}, false))"
+        for t in schemas.TABLES
+    ]
+)
+
+INGEST_QUARANTINE_SQL = f"WITH {_QUARANTINE_CTES} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS source_rows, "
+    f"(SELECT count(*) FROM d_{t}) AS distinct_rows, (SELECT count(*) FROM ok_{t}) AS loaded_rows, "
+    f"(SELECT count(*) FROM d_{t}) - (SELECT count(*) FROM ok_{t}) AS quarantined_rows"
+    for t in schemas.TABLES
+)
