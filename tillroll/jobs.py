@@ -402,3 +402,11 @@ def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
         _t(spark, source_dir, schemas.USERS),
     )
     return scores
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cohort_retention(_t(spark, source_dir, schemas.USERS), _t(spark, source_dir, schemas.ORDERS))
+
+
+def payment_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_outcome_rates(_t(spark, source_dir, schemas.PAYMENTS))

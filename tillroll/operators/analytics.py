@@ -838,3 +838,90 @@ WITH i AS (SELECT order_id, count(DISTINCT order_item_id) AS lines, sum(quantity
 SELECT coalesce(i.lines, 0) AS lines, count(*) AS orders, coalesce(sum(i.units), 0) AS units
 FROM o LEFT JOIN i USING (order_id) GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Retention and payment outcomes
+# ---------------------------------------------------------------------------
+
+
+def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of each signup cohort that orders in each later month.
+
+    A user's cohort is the month of its earliest known signup date. For
+    every cohort and month offset from 0 on, active_users counts the cohort's
+    users with an order in that month. Orders dated before the signup month
+    (the exports do not enforce the order) are left out.
+    """
+    cohort = (
+        users.where(F.col("user_id").isNotNull() & F.col("signup_date").isNotNull())
+        .groupBy("user_id")
+        .agg(F.trunc(F.min("signup_date"), "month").alias("cohort_start"))
+    )
+    sizes = cohort.groupBy("cohort_start").agg(F.count("*").alias("cohort_users"))
+    active_months = unique_rows(orders, "order_id", "user_id", "order_date").select(
+        "user_id", F.trunc(F.to_date("order_date"), "month").alias("month_start")
+    ).distinct()
+    offset = F.months_between("month_start", "cohort_start").cast("int")
+    active = (
+        active_months.join(cohort, "user_id")
+        .select("cohort_start", offset.alias("months_since_signup"))
+        .where(F.col("months_since_signup") >= 0)
+        .groupBy("cohort_start", "months_since_signup")
+        .agg(F.count("*").alias("active_users"))
+    )
+    return (
+        active.join(sizes, "cohort_start")
+        .select(
+            month_key("cohort_start").alias("signup_month"),
+            "months_since_signup",
+            "cohort_users",
+            "active_users",
+            (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+        )
+        .orderBy("signup_month", "months_since_signup")
+    )
+
+
+COHORT_RETENTION_SQL = """
+WITH c AS (SELECT user_id, date_trunc('month', min(signup_date)) AS cs FROM shop_users
+           WHERE user_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY user_id),
+     s AS (SELECT cs, count(*) AS cohort_users FROM c GROUP BY cs),
+     a AS (SELECT DISTINCT o.user_id, date_trunc('month', o.order_date) AS ms FROM shop_orders o),
+     x AS (SELECT c.cs, CAST(date_diff('month', c.cs, a.ms) AS INTEGER) AS k, count(*) AS active_users
+           FROM a JOIN c USING (user_id) WHERE a.ms >= c.cs GROUP BY 1, 2)
+SELECT strftime(x.cs, '%Y-%m') AS signup_month, x.k AS months_since_signup, s.cohort_users, x.active_users,
+       x.active_users::DOUBLE / s.cohort_users AS retention
+FROM x JOIN s USING (cs)
+"""
+
+
+def payment_outcome_rates(payments: DataFrame) -> DataFrame:
+    """Per month of payment and normalized method: attempts, failures, refunds and their rates."""
+    status = normalized("payment_status")
+    return (
+        unique_rows(payments, "payment_id", "payment_date", "payment_method", "payment_status")
+        .groupBy(
+            month_key("payment_date").alias("payment_month"),
+            normalized("payment_method").alias("payment_method"),
+        )
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(status == F.lit("failed")).alias("failed"),
+            F.count_if(status == F.lit("refunded")).alias("refunded"),
+        )
+        .withColumn("failure_rate", F.col("failed") / F.col("attempts"))
+        .withColumn("refund_rate", F.col("refunded") / F.col("attempts"))
+        .orderBy("payment_month", "payment_method")
+    )
+
+
+PAYMENT_OUTCOME_RATES_SQL = """
+SELECT strftime(payment_date, '%Y-%m') AS payment_month, lower(trim(payment_method)) AS payment_method,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE lower(trim(payment_status)) = 'failed') AS failed,
+       count(*) FILTER (WHERE lower(trim(payment_status)) = 'refunded') AS refunded,
+       (count(*) FILTER (WHERE lower(trim(payment_status)) = 'failed'))::DOUBLE / count(*) AS failure_rate,
+       (count(*) FILTER (WHERE lower(trim(payment_status)) = 'refunded'))::DOUBLE / count(*) AS refund_rate
+FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY 1, 2
+"""
