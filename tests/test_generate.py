@@ -151,3 +151,11 @@ def test_generate_dataset_writes_csv(spark):
 def test_refuses_more_lines_than_products(spark):
     with pytest.raises(ValueError):
         generate.generate_dataset(spark, new_work_dir(spark, "test-generated"), products=3, max_lines=5)
+
+
+def test_payment_time_falls_back_without_order_time(spark):
+    orders = spark.createDataFrame(
+        [(1, 1, None, "pending", "card", None, None)], schemas.SCHEMAS[schemas.ORDERS]
+    )
+    row = generate.gen_payments(orders, seed=1, as_of=AS_OF).first()
+    assert AS_OF - dt.timedelta(days=366) <= row.payment_date <= AS_OF

@@ -1,4 +1,4 @@
-"""Uploaded CSV parsing, auditing and appending, against a sequential reference."""
+"""Uploaded CSV parsing, auditing and appending, against a plain sequential reading of the rules."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import upload_reference as ref
+import upload_rules as ref
 from tillroll.plans import uploads_append
 from tillroll.session import new_work_dir
 from tillroll.sources import uploads
@@ -45,11 +45,11 @@ def test_tokenizer_cases(spark):
         ).collect()
     ]
     want = [ref.tokenize(r) for r in records]
-    # The reference gives None for an empty quoted field only when unquoted; '""' is empty text.
+    # Only an unquoted empty field is null; '""' is empty text.
     assert [g if g is None else list(g) for g in got] == [w if w is None else list(w) for w in want]
 
 
-def test_audit_matches_reference(spark, source):
+def test_audit_matches_sequential_rules(spark, source):
     lines = _pandas(source, "upload_lines")
     got = {r["file_id"]: r for r in uploads.file_audit(spark.read.parquet(f"{source}/upload_lines.parquet")).collect()}
     seen = {}
@@ -69,7 +69,7 @@ def test_audit_matches_reference(spark, source):
         assert row["resent"] == resent, file_id
 
 
-def test_record_quarantine_matches_reference(spark, source):
+def test_record_quarantine_matches_sequential_rules(spark, source):
     lines = _pandas(source, "upload_lines")
     got = {
         (r["file_id"], r["line_no"]): r["reason"]
@@ -100,9 +100,9 @@ def test_scan_keeps_only_clean_order_files(spark, source):
     assert scanned.columns[:2] == ["file_id", "line_no"]
 
 
-def test_append_matches_sequential_reference(spark, source):
+def test_append_matches_sequential_rules(spark, source):
     tables = {name: _pandas(source, name) for name in ref.TABLE.values()}
-    want = ref.reference_append(_pandas(source, "upload_lines"), tables)
+    want = ref.sequential_append(_pandas(source, "upload_lines"), tables)
     warehouse = Warehouse(spark, new_work_dir(spark, "test-warehouse"))
     warehouse.refresh({name: spark.read.parquet(f"{source}/{name}.parquet") for name in ref.TABLE.values()
                        if name != "upload_lines"})

@@ -141,7 +141,7 @@ def examine_file(lines: pd.DataFrame):
     return target, missing, unknown, bad_header, records
 
 
-def reference_append(upload_lines: pd.DataFrame, tables: dict[str, pd.DataFrame]):
+def sequential_append(upload_lines: pd.DataFrame, tables: dict[str, pd.DataFrame]):
     stored = {
         ("users", "user_id"): set(tables["shop_users"].user_id.dropna().astype("int64")),
         ("users", "email"): set(tables["shop_users"].email.dropna()),

@@ -253,7 +253,9 @@ def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics_run.stack_results(analytics_run.run_analytics(_shop(spark, source_dir)))
+    results = analytics_run.run_analytics(_shop(spark, source_dir))
+    analytics_run.warn_if_empty(results)
+    return analytics_run.stack_results(results)
 
 
 def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ Spark's dialect, so Catalyst plans it like any DataFrame query.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import analytics
 
+log = logging.getLogger(__name__)
+
 # The headline queries, in the order they are run and reported.
 ANALYTICS_ORDER = ("revenue_per_user", "top_products", "monthly_sales", "payment_mix")
 
@@ -60,6 +63,14 @@ def stack_results(results: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def warn_if_empty(results: dict[str, DataFrame]) -> list[str]:
+    """Log a warning for each empty result (an empty result is not an error)."""
+    empty = [name for name, df in results.items() if df.isEmpty()]
+    for name in empty:
+        log.warning("query %s returned no rows", name)
+    return empty
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
