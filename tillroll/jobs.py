@@ -300,8 +300,9 @@ def upload_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined records; the parseable ones are written per target as typed rows."""
     lines = _uploads(spark, source_dir)
     out = new_work_dir(spark, "upload-records")
-    quarantine = uploads.record_quarantine(lines).checkpoint(eager=True)
-    for target, df in uploads.all_typed_records(lines).items():
+    records = uploads.parsed_records(lines)
+    quarantine = uploads.record_quarantine(lines, records)
+    for target, df in uploads.all_typed_records(lines, records).items():
         clean = df.where(uploads.record_reason(df).isNull())
         clean.select("file_id", "line_no", *schemas.column_names(uploads.TARGETS[target])).write.mode(
             "overwrite"

@@ -214,40 +214,39 @@ def record_reason(df: DataFrame) -> Column:
     )
 
 
-def all_typed_records(upload_lines: DataFrame) -> dict[str, DataFrame]:
-    """Typed records of every target from one parse of the uploads.
+def parsed_records(upload_lines: DataFrame) -> DataFrame:
+    """Every data record, split and joined with its file's header facts, parsed once.
 
-    The parsed records are checkpointed to the session's checkpoint folder,
-    so the regular expressions run once however many checks read them.
+    The result is checkpointed to the session's checkpoint folder, so the
+    regular expressions run once however many checks read the records.
     """
     from tillroll.session import checkpoint_root
 
     checkpoint_root(upload_lines.sparkSession)
-    records = records_with_headers(upload_lines).checkpoint(eager=True)
+    return records_with_headers(upload_lines).checkpoint(eager=True)
+
+
+def all_typed_records(upload_lines: DataFrame, records: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Typed records of every target, from ``records`` or one new parse of the uploads."""
+    records = parsed_records(upload_lines) if records is None else records
     return {target: typed_records(records, target) for target in TARGETS}
 
 
-def record_quarantine(upload_lines: DataFrame) -> DataFrame:
+def record_quarantine(upload_lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Every record with a problem: (file_id, line_no, target, reason).
 
     Records of files whose target is not a known table count as bad_header.
     """
-    frames = []
-    typed = all_typed_records(upload_lines)
-    for target, df in typed.items():
-        frames.append(
+    records = parsed_records(upload_lines) if records is None else records
+    out = records.where(~F.col("target").isin(*TARGETS)).select(
+        "file_id", "line_no", "target", F.lit("bad_header").alias("reason")
+    )
+    for df in all_typed_records(upload_lines, records).values():
+        out = out.unionByName(
             df.select("file_id", "line_no", "target", record_reason(df).alias("reason")).where(
                 F.col("reason").isNotNull()
             )
         )
-    unknown_target = (
-        records_with_headers(upload_lines)
-        .where(~F.col("target").isin(*TARGETS))
-        .select("file_id", "line_no", "target", F.lit("bad_header").alias("reason"))
-    )
-    out = unknown_target
-    for frame in frames:
-        out = out.unionByName(frame)
     return out
 
 
@@ -267,7 +266,8 @@ def file_signatures(upload_lines: DataFrame) -> DataFrame:
 def file_audit(upload_lines: DataFrame) -> DataFrame:
     """One row per file: header problems, record counts, bad records, re-sends."""
     headers = file_headers(upload_lines)
-    typed = all_typed_records(upload_lines)
+    records = parsed_records(upload_lines)
+    typed = all_typed_records(upload_lines, records)
     bad = None
     for df in typed.values():
         counts = df.groupBy("file_id").agg(
@@ -276,8 +276,7 @@ def file_audit(upload_lines: DataFrame) -> DataFrame:
         )
         bad = counts if bad is None else bad.unionByName(counts)
     other = (
-        data_records(upload_lines)
-        .join(headers.where(~F.col("target").isin(*TARGETS)).select("file_id"), "file_id", "left_semi")
+        records.where(~F.col("target").isin(*TARGETS))
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), F.count_if(F.col("raw_fields").isNull()).alias("bad_records"))
     )
