@@ -223,24 +223,27 @@ def ingest_quarantine(spark: SparkSession, tables: dict[str, DataFrame], warehou
     quarantine.write.mode("overwrite").parquet(f"{snapshot}/_quarantine")
     warehouse.register_views()
 
-    frames = []
-    for name, df in flagged_all.items():
-        frames.append(
+    sources = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            tables[name].agg(F.count("*").alias("source_rows")).select(F.lit(name).alias("table_name"), "source_rows")
+            for name in schemas.TABLES
+        ],
+    )
+    outcomes = reduce(
+        lambda a, b: a.unionByName(b),
+        [
             df.agg(
                 F.count("*").alias("distinct_rows"),
                 F.count_if(F.size("_reasons") == 0).alias("loaded_rows"),
                 F.count_if(F.size("_reasons") > 0).alias("quarantined_rows"),
-            )
-            .crossJoin(conform(tables[name], name).agg(F.count("*").alias("source_rows")))
-            .select(
-                F.lit(name).alias("table_name"),
-                "source_rows",
-                "distinct_rows",
-                "loaded_rows",
-                "quarantined_rows",
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+            ).select(F.lit(name).alias("table_name"), "distinct_rows", "loaded_rows", "quarantined_rows")
+            for name, df in flagged_all.items()
+        ],
+    )
+    return sources.join(outcomes, "table_name").select(
+        "table_name", "source_rows", "distinct_rows", "loaded_rows", "quarantined_rows"
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -252,9 +255,13 @@ def cascade_outcomes(requested: DataFrame, orders: DataFrame, items: DataFrame,
     """Per requested order id: 'absent', 'blocked' (a payment refers to it) or
     'deleted', with the number of line rows removed for a deleted order."""
     ids = requested.select(F.col("order_id").cast("bigint")).where(F.col("order_id").isNotNull()).distinct()
-    present = orders.select("order_id").distinct().withColumn("_present", F.lit(True))
-    paid = payments.select("order_id").distinct().withColumn("_paid", F.lit(True))
-    lines = items.groupBy("order_id").agg(F.count("*").alias("_lines"))
+    # Each table is narrowed to the requested ids first; a small request is
+    # broadcast into these semi joins instead of shuffling whole tables.
+    present = orders.select("order_id").join(ids, "order_id", "left_semi").distinct().withColumn("_present", F.lit(True))
+    paid = payments.select("order_id").join(ids, "order_id", "left_semi").distinct().withColumn("_paid", F.lit(True))
+    lines = items.select("order_id").join(ids, "order_id", "left_semi").groupBy("order_id").agg(
+        F.count("*").alias("_lines")
+    )
     outcome = (
         F.when(F.col("_present").isNull(), "absent").when(F.col("_paid").isNotNull(), "blocked").otherwise("deleted")
     )
