@@ -15,12 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes, and splits skewed join partitions.
+# partition counts from runtime sizes, and splits skewed join partitions;
+# streaming state (de-duplication keys, running aggregates) lives in RocksDB
+# on local disk rather than on the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

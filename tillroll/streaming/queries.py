@@ -9,7 +9,8 @@ its last committed batch and a replayed batch rewrites its own version.
 Repeated rows count once wherever they arrive. Rows sharing an order_id
 (payment_id) are copies of one another in the shop's exports, so the
 de-duplication state holds only that key, not whole rows. State lives in
-the state store configured for the session; RocksDB keeps it on disk.
+the state store configured for the session (``tillroll.session`` sets
+RocksDB, which keeps it on local disk and checkpoints it with each batch).
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from tillroll import schemas
 from tillroll.functions.columns import SUM_MONEY, average_money, month_key
 from tillroll.streaming.sink import VersionedTable
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """Parquet files of ``table`` landing in ``folder``, read as a stream in arrival order."""
