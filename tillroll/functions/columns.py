@@ -25,7 +25,7 @@ def normalized(c) -> Column:
 
 def normalized_unicode(c) -> Column:
     """Like :func:`normalized`, trimming every Unicode white-space character."""
-    return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def month_key(c) -> Column:
