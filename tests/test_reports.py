@@ -61,3 +61,30 @@ def test_run_sql_over_views(spark):
     assert [(r.status, r.n) for r in got] == [("cancelled", 1), ("delivered", 2), ("pending", 2), ("shipped", 1)]
     status = analytics_run.run_sql(spark, shop, analytics_run.STATUS_REVENUE_SQL).collect()
     assert status[0].status == "delivered" and float(status[0].revenue) == 240.0
+
+
+def test_headline_statements_equal_the_dataframe_queries(spark, small_dir, tmp_path):
+    from compare import normalized_rows, spark_rows
+    from tillroll.sources.tables import read_tables
+
+    tables = read_tables(spark, small_dir)
+    paths = {}
+    for name, text in analytics_run.HEADLINE_STATEMENTS.items():
+        path = tmp_path / f"{name}.sql"
+        path.write_text(text, encoding="utf-8")
+        paths[name] = str(path)
+    statements = analytics_run.read_statements(spark, paths)
+    by_sql = analytics_run.run_sql_batch(spark, tables, statements)
+    by_frames = analytics_run.run_analytics(tables)
+    assert list(by_sql) == list(by_frames)
+    for name in by_sql:
+        assert by_sql[name].columns == by_frames[name].columns
+        assert normalized_rows(spark_rows(by_sql[name])) == normalized_rows(spark_rows(by_frames[name]))
+
+
+def test_missing_statement_file_raises(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        analytics_run.read_statements(spark, {"gone": str(tmp_path / "gone.sql")})

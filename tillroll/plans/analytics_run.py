@@ -90,3 +90,57 @@ FROM shop_orders o
 GROUP BY lower(trim(o.status))
 ORDER BY revenue DESC NULLS LAST, status
 """
+
+
+# The four headline questions as Spark SQL over the table views, in run order.
+# Repeated rows count once; ties break on the key, so results are stable.
+HEADLINE_STATEMENTS = {
+    "revenue_per_user": """
+WITH o AS (SELECT DISTINCT order_id, user_id, total_amount FROM shop_orders WHERE user_id IS NOT NULL),
+     per_user AS (SELECT user_id, count(*) AS orders, sum(total_amount) AS revenue FROM o GROUP BY user_id),
+     names AS (SELECT user_id, min(concat(first_name, ' ', last_name)) AS user_name
+               FROM shop_users WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT n.user_id, n.user_name, coalesce(p.orders, 0) AS total_orders,
+       CAST(p.revenue AS DECIMAL(28,2)) AS total_revenue
+FROM names n LEFT JOIN per_user p ON p.user_id = n.user_id
+ORDER BY total_revenue DESC NULLS LAST, n.user_id
+LIMIT 20
+""",
+    "top_products": """
+WITH i AS (SELECT DISTINCT order_item_id, product_id, quantity, line_total FROM shop_order_items),
+     s AS (SELECT product_id, sum(quantity) AS units, sum(line_total) AS revenue FROM i GROUP BY product_id)
+SELECT p.product_id, p.name, p.category, s.units AS units_sold,
+       CAST(s.revenue AS DECIMAL(28,2)) AS revenue_generated
+FROM s JOIN shop_products p ON p.product_id = s.product_id
+ORDER BY revenue_generated DESC NULLS LAST, p.product_id
+LIMIT 15
+""",
+    "monthly_sales": """
+WITH m AS (SELECT date_format(order_date, 'yyyy-MM') AS order_month, count(*) AS total_orders,
+                  sum(total_amount) AS revenue
+           FROM (SELECT DISTINCT order_id, order_date, total_amount FROM shop_orders)
+           GROUP BY date_format(order_date, 'yyyy-MM'))
+SELECT order_month, total_orders, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+       CAST(round(try_divide(revenue, CAST(total_orders AS DECIMAL(20,0))), 2) AS DECIMAL(38,2)) AS avg_order_value
+FROM m ORDER BY order_month
+""",
+    "payment_mix": """
+SELECT payment_method, count(*) AS payment_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM (SELECT DISTINCT payment_id, payment_method, amount FROM shop_payments)
+GROUP BY payment_method
+ORDER BY total_amount DESC NULLS LAST, payment_method
+""",
+}
+
+
+def run_sql_batch(spark: SparkSession, tables: dict[str, DataFrame], statements: dict[str, str]) -> dict[str, DataFrame]:
+    """Run named SQL statements over the table views, in the given order."""
+    register_views(tables)
+    return {name: spark.sql(text) for name, text in statements.items()}
+
+
+def read_statements(spark: SparkSession, paths: dict[str, str]) -> dict[str, str]:
+    """Read named UTF-8 SQL files (any Hadoop file system); a missing file raises."""
+    return {
+        name: spark.read.text(path, wholetext=True).first()[0] for name, path in paths.items()
+    }
