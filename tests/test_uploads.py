@@ -115,3 +115,23 @@ def test_append_matches_sequential_rules(spark, source):
     stored_total = sum(warehouse.read(t).count() for t in ref.TABLE.values() if t != "shop_products")
     exported_total = sum(len(tables[t]) for t in ref.TABLE.values() if t != "shop_products")
     assert stored_total == exported_total + loaded_orders
+
+
+def test_tokenizer_agrees_with_plain_reading_on_random_records(spark):
+    # Made-up records assembled at random from awkward pieces, including malformed quoting.
+    import random
+
+    rng = random.Random(7)
+    pieces = ["a", "b c", "", " x ", '"q"', '"a,b"', '"he ""said"""', '"l1\nl2"', "NA", "null", "1e3", '"', "é東"]
+    records = []
+    for _ in range(2000):
+        fields = [rng.choice(pieces) for _ in range(rng.randint(1, 6))]
+        records.append(",".join(fields))
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(records)], "i int, line string")
+    got = {
+        row["i"]: (list(row["v"]) if row["v"] is not None else None)
+        for row in df.select("i", F.transform(uploads.split_fields(F.col("line")), uploads.field_value).alias("v"))
+        .collect()
+    }
+    for i, record in enumerate(records):
+        assert got[i] == ref.tokenize(record), record
