@@ -142,3 +142,30 @@ def test_identity_groups_follow_chains(spark):
 
     got = sorted(tuple(r) for r in user_identity_groups(users).collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+
+
+def test_rfm_segments_scores_and_labels(spark, source):
+    from pyspark.sql import functions as F
+
+    con = duck_views(source)
+    exact = dict(
+        con.execute(
+            "SELECT user_id, count(*) FROM (SELECT DISTINCT order_id, user_id FROM shop_orders) "
+            "WHERE user_id IS NOT NULL GROUP BY 1"
+        ).fetchall()
+    )
+    got = jobs.rfm_segments(spark, source)
+    rows = got.collect()
+    assert {r.user_id: r.frequency for r in rows} == exact
+    for r in rows:
+        assert all(1 <= s <= 5 for s in (r.r_score, r.f_score, r.m_score))
+        assert r.recency_days >= 0
+        if r.segment == "champions":
+            assert min(r.r_score, r.f_score, r.m_score) >= 4
+        if r.segment == "new":
+            assert r.frequency == 1 and r.r_score >= 4
+    # Recency scores follow recency: a more recent buyer never scores lower.
+    ordered = sorted(rows, key=lambda r: r.recency_days)
+    assert all(a.r_score >= b.r_score for a, b in zip(ordered, ordered[1:]))
+    spend = got.groupBy("m_score").agg(F.count("*").alias("n")).collect()
+    assert len(spend) == 5 and all(abs(s.n / len(rows) - 0.2) < 0.05 for s in spend)

@@ -413,3 +413,7 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.payment_outcome_rates(_t(spark, source_dir, schemas.PAYMENTS))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rfm_segments(_t(spark, source_dir, schemas.ORDERS))

@@ -925,3 +925,66 @@ SELECT strftime(payment_date, '%Y-%m') AS payment_month, lower(trim(payment_meth
        (count(*) FILTER (WHERE lower(trim(payment_status)) = 'refunded'))::DOUBLE / count(*) AS refund_rate
 FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------
+# Customer segments by recency, frequency and monetary value
+# ---------------------------------------------------------------------------
+
+RFM_QUANTILES = [0.2, 0.4, 0.6, 0.8]
+
+
+def _score(column: str, cutoffs: list[float], higher_is_better: bool = True):
+    """1..5 by the quintile ``column`` falls in; 5 is best."""
+    score = F.lit(1)
+    for c in cutoffs:
+        score = score + F.when(F.col(column) > F.lit(c), 1).otherwise(0)
+    return score if higher_is_better else F.lit(6) - score
+
+
+def rfm_segments(orders: DataFrame, relative_error: float = 0.001) -> DataFrame:
+    """Score every buyer 1..5 on recency, frequency and spend, and name a segment.
+
+    Recency is days from the buyer's last order to the latest order in the
+    data. Quintile cutoffs come from ``approxQuantile`` (a distributed sketch;
+    only the twelve cutoffs reach the Spark driver). Segments: champions
+    (recent, frequent, high spend), loyal (frequent), at_risk (frequent once,
+    not recent), new (recent, one order), hibernating (neither recent nor
+    frequent), regular otherwise.
+    """
+    per_user = orders_per_user(orders)
+    latest = unique_rows(orders, "order_id", "order_date").agg(F.max("order_date")).first()[0]
+    metrics = per_user.select(
+        "user_id",
+        F.date_diff(F.lit(latest).cast("date"), F.to_date("last_order")).alias("recency_days"),
+        F.col("orders").alias("frequency"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast(T.DecimalType(28, 2)).alias("monetary"),
+    )
+    cutoffs = metrics.select(
+        F.col("recency_days").cast("double"), F.col("frequency").cast("double"), F.col("monetary").cast("double")
+    ).approxQuantile(["recency_days", "frequency", "monetary"], RFM_QUANTILES, relative_error)
+    scored = metrics.select(
+        "*",
+        _score("recency_days", cutoffs[0], higher_is_better=False).alias("r_score"),
+        _score("frequency", cutoffs[1]).alias("f_score"),
+        _score("monetary", cutoffs[2]).alias("m_score"),
+    )
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = (
+        F.when((r >= 4) & (f >= 4) & (m >= 4), "champions")
+        .when(f >= 4, "loyal")
+        .when((r <= 2) & (f >= 3), "at_risk")
+        .when((r >= 4) & (F.col("frequency") == 1), "new")
+        .when((r <= 2) & (f <= 2), "hibernating")
+        .otherwise("regular")
+    )
+    return scored.select(
+        "user_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        r.cast("int").alias("r_score"),
+        f.cast("int").alias("f_score"),
+        m.cast("int").alias("m_score"),
+        segment.alias("segment"),
+    )
