@@ -57,22 +57,24 @@ def _file_keys(typed: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _stored_keys(stored: dict[str, DataFrame]) -> DataFrame:
-    """(target, kind, value) of every key and unique value already stored."""
+def _stored_collisions(keys: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """(target, kind, value) of uploaded keys and unique values already stored.
+
+    Each stored key column is narrowed by a semi join with the uploaded
+    values of that kind, so only matching values move; the uploaded side is
+    small next to the stored tables and is broadcast when its size allows.
+    """
     frames = []
     for target, table in uploads.TARGETS.items():
         for kind in (schemas.PRIMARY_KEYS[table], *schemas.UNIQUE.get(table, ())):
+            uploaded = keys.where((F.col("target") == F.lit(target)) & (F.col("kind") == F.lit(kind))).select("value")
             frames.append(
                 stored[table]
-                .where(F.col(kind).isNotNull())
-                .select(
-                    F.lit(target).alias("target"),
-                    F.lit(kind).alias("kind"),
-                    F.col(kind).cast("string").alias("value"),
-                )
-                .distinct()
+                .select(F.col(kind).cast("string").alias("value"))
+                .join(uploaded, "value", "left_semi")
+                .select(F.lit(target).alias("target"), F.lit(kind).alias("kind"), "value")
             )
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def _file_needs(typed: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
@@ -80,7 +82,8 @@ def _file_needs(typed: dict[str, DataFrame], stored: dict[str, DataFrame]) -> Da
 
     ``parent`` is the upload target that could provide the key; references
     to tables that cannot be uploaded (products) must be stored already, so
-    unresolved ones get the parent '' that no file provides.
+    unresolved ones get the parent '' that no file provides. Stored parent
+    keys are narrowed to the referenced values before they are compared.
     """
     frames = []
     for target, df in typed.items():
@@ -88,10 +91,15 @@ def _file_needs(typed: dict[str, DataFrame], stored: dict[str, DataFrame]) -> Da
         for fk in schemas.FOREIGN_KEYS:
             if fk.child != table:
                 continue
-            parent_keys = stored[fk.parent].select(F.col(fk.parent_key).alias("_ref")).distinct()
             refs = df.where(F.col(fk.column).isNotNull()).select("file_id", F.col(fk.column).alias("_ref")).distinct()
+            found = (
+                stored[fk.parent]
+                .select(F.col(fk.parent_key).alias("_ref"))
+                .join(refs.select("_ref").distinct(), "_ref", "left_semi")
+                .distinct()
+            )
             frames.append(
-                refs.join(parent_keys, "_ref", "left_anti").select(
+                refs.join(found, "_ref", "left_anti").select(
                     "file_id",
                     F.lit(PARENT_TARGET.get(fk.parent, "")).alias("parent"),
                     F.col("_ref").cast("string").alias("value"),
@@ -100,7 +108,9 @@ def _file_needs(typed: dict[str, DataFrame], stored: dict[str, DataFrame]) -> Da
     return _union(frames)
 
 
-def standalone_failures(files: DataFrame, typed: dict[str, DataFrame], keys: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def standalone_failures(
+    files: DataFrame, typed: dict[str, DataFrame], keys: DataFrame, stored_keys: DataFrame
+) -> DataFrame:
     """file_ids that fail on their own, whatever other files do."""
     record_problems = _union(
         [
@@ -211,7 +221,7 @@ def append_outcomes(
     headers = uploads.file_headers(upload_lines)
     typed = uploads.all_typed_records(upload_lines)
     keys = _file_keys(typed)
-    stored_keys = _stored_keys(stored)
+    stored_keys = _stored_collisions(keys, stored)
     failed = standalone_failures(headers, typed, keys, stored_keys)
     needs = _file_needs(typed, stored)
     status = resolve_outcomes(spark, headers, keys, needs, failed)
