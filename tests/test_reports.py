@@ -88,3 +88,18 @@ def test_missing_statement_file_raises(spark, tmp_path):
 
     with pytest.raises(AnalysisException):
         analytics_run.read_statements(spark, {"gone": str(tmp_path / "gone.sql")})
+
+
+def test_profile_of_generated_csv_folders(spark):
+    from tillroll.operators import generate
+    from tillroll.session import new_work_dir
+
+    out = new_work_dir(spark, "test-profile-csv")
+    lines = generate.generate_dataset(spark, out, users=30, products=8, orders=40, seed=3)
+    paths = {name: f"{out}/{name}" for name in ("users", "products", "orders", "order_items", "payments", "refunds")}
+    found = report.read_csv_folders(spark, paths)
+    assert "refunds" not in found
+    got = {r.dataset: (r.rows, r.columns, r.sample_columns) for r in report.profile_datasets(spark, found).collect()}
+    assert got["users"] == (30, 8, "user_id, first_name, last_name, email, phone")
+    assert got["orders"][:2] == (40, 7)
+    assert got["order_items"][0] == lines.count()

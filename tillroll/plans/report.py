@@ -7,16 +7,19 @@ report. Tables that are missing are skipped, not treated as errors.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import analytics
 
 
+log = logging.getLogger(__name__)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame | None:
     return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
 
@@ -38,6 +41,26 @@ def profile_datasets(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
     return _union(frames) or spark.createDataFrame([], PROFILE_SCHEMA)
 
 
+def read_csv_folders(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """CSV files or folders with a header, by name; missing ones are skipped with a warning.
+
+    Only the header is interpreted (every column is read as text), which is
+    all a profile needs; counting rows still reads every record, with quoted
+    fields allowed to span lines.
+    """
+    from tillroll.session import path_exists
+    from tillroll.sources.csv_files import READ_OPTIONS
+
+    found = {}
+    for name, path in paths.items():
+        if not path_exists(spark, path):
+            log.warning("no CSV data for %s at %s; skipped", name, path)
+            continue
+        options = {k: v for k, v in READ_OPTIONS.items() if k != "mode"}
+        found[name] = spark.read.options(**options).csv(path)
+    return found
+
+
 def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each given table, all rows included; 0 for an empty table."""
     frames = [
@@ -111,7 +134,8 @@ SELECT 'top_products', CAST(row_number() OVER (ORDER BY revenue_generated DESC N
 """
 
 
-def _as_text(c: str, dtype: T.DataType):
+def _as_text(c: str):
+    """A field as text for the report; null becomes empty."""
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
@@ -159,7 +183,7 @@ def health_report(spark: SparkSession, tables: dict[str, DataFrame], preview_row
             )
         )
     for name, df, order in previews:
-        fields = [_as_text(f.name, f.dataType) for f in df.schema.fields]
+        fields = [_as_text(c) for c in df.columns]
         frames.append(
             _ranked(df, order).select(
                 F.lit("kpi").alias("section"),
