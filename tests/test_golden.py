@@ -124,3 +124,16 @@ def test_each_bad_input_gives_its_violation(spark):
 def test_refund_rule_judges_latest_payment(spark):
     shop = _with(spark, schemas.PAYMENTS, lambda r: r[:2] + [(*r[2][:4], "completed", *r[2][5:])] + r[3:])
     assert rows(quality.check_refund_rule(shop[schemas.ORDERS], shop[schemas.PAYMENTS])) == [(3, 3, "completed")]
+
+
+def test_user_exported_twice_counts_once(spark):
+    # User 2 appears again with a changed profile (next tier, email trimmed), as re-exports do.
+    changed = dict(golden.ROWS)
+    again = (2, "Ben", "Reyes", "ben@example.com", "+1-555-0101x12", golden.day("2024-06-01"), "silver", "Trinidad & Tobago")
+    changed[schemas.USERS] = golden.USERS + [again]
+    shop = golden.tables(spark, changed)
+    got = rows(analytics.revenue_per_user(shop[schemas.USERS], shop[schemas.ORDERS]))
+    assert got[1] == (2, "Ben Reyes", 2, D("230.01"))
+    tiers = {r.loyalty_status: (r.users, r.orders) for r in analytics.revenue_by_loyalty(
+        shop[schemas.USERS], shop[schemas.ORDERS]).collect()}
+    assert tiers["silver"] == (2, 3) and tiers["bronze"] == (0, 0) if "bronze" in tiers else tiers["silver"] == (2, 3)

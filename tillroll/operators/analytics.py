@@ -98,13 +98,14 @@ def revenue_per_user(users: DataFrame, orders: DataFrame, n: int = 20) -> DataFr
 
 
 REVENUE_PER_USER_SQL = """
-WITH u AS (SELECT DISTINCT * FROM shop_users), o AS (SELECT DISTINCT * FROM shop_orders)
-SELECT u.user_id,
-       min(u.first_name || ' ' || u.last_name) AS user_name,
+WITH u AS (SELECT user_id, min(first_name || ' ' || last_name) AS user_name FROM shop_users
+           WHERE user_id IS NOT NULL GROUP BY user_id),
+     o AS (SELECT DISTINCT * FROM shop_orders)
+SELECT u.user_id, u.user_name,
        count(DISTINCT o.order_id) AS total_orders,
        CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS total_revenue
 FROM u LEFT JOIN o ON o.user_id = u.user_id
-GROUP BY u.user_id
+GROUP BY u.user_id, u.user_name
 ORDER BY total_revenue DESC NULLS LAST, u.user_id
 LIMIT 20
 """
