@@ -136,4 +136,5 @@ def test_user_exported_twice_counts_once(spark):
     assert got[1] == (2, "Ben Reyes", 2, D("230.01"))
     tiers = {r.loyalty_status: (r.users, r.orders) for r in analytics.revenue_by_loyalty(
         shop[schemas.USERS], shop[schemas.ORDERS]).collect()}
-    assert tiers["silver"] == (2, 3) and tiers["bronze"] == (0, 0) if "bronze" in tiers else tiers["silver"] == (2, 3)
+    # User 2's highest tier is now silver, so no user is left in bronze.
+    assert "bronze" not in tiers and tiers["silver"] == (2, 3)
