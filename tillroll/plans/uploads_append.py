@@ -220,7 +220,8 @@ def append_outcomes(
     """
     headers = uploads.file_headers(upload_lines)
     typed = uploads.all_typed_records(upload_lines)
-    keys = _file_keys(typed)
+    # The uploaded keys feed three checks and every round; write them once.
+    keys = _file_keys(typed).checkpoint(eager=True)
     stored_keys = _stored_collisions(keys, stored)
     failed = standalone_failures(headers, typed, keys, stored_keys)
     needs = _file_needs(typed, stored)
