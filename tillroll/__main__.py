@@ -5,7 +5,8 @@
     python -m tillroll run monthly_sales /data/shop --out /data/reports/monthly --format csv
 
 ``--master`` picks the Spark master (default: the one spark-submit or the
-environment gives). Results are shown, or written as Parquet or CSV.
+environment gives). Results are shown, or written as Parquet or CSV to a
+folder that must not exist yet.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out and args.format == "csv":
         write_csv(result, args.out)
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -355,10 +355,10 @@ def upload_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine = uploads.record_quarantine(lines, records)
     for target, df in uploads.all_typed_records(lines, records).items():
         clean = df.where(uploads.record_reason(df).isNull())
-        clean.select("file_id", "line_no", *schemas.column_names(uploads.TARGETS[target])).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/{target}")
-    quarantine.write.mode("overwrite").parquet(f"{out}/_quarantine")
+        clean.select("file_id", "line_no", *schemas.column_names(uploads.TARGETS[target])).write.parquet(
+            f"{out}/{target}"
+        )
+    quarantine.write.parquet(f"{out}/_quarantine")
     return quarantine
 
 

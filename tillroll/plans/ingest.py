@@ -220,7 +220,7 @@ def ingest_quarantine(spark: SparkSession, tables: dict[str, DataFrame], warehou
             for name, df in flagged_all.items()
         ],
     )
-    quarantine.write.mode("overwrite").parquet(f"{snapshot}/_quarantine")
+    quarantine.write.parquet(f"{snapshot}/_quarantine")
     warehouse.register_views()
 
     sources = reduce(

@@ -59,9 +59,48 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Folders handed out by new_work_dir in this process; only these may be replaced.
+_MADE_THIS_RUN: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder path under the shared root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE_THIS_RUN.add(path)
+    return path
+
+
+def made_this_run(path: str) -> bool:
+    """Whether ``path`` lies in a folder this run made, so replacing it removes nothing else."""
+    path = path.rstrip("/")
+    return any(path == p or path.startswith(p + "/") for p in _MADE_THIS_RUN)
+
+
+def hadoop_fs(spark: SparkSession, path: str):
+    """(file system, Path class) for ``path`` through Hadoop's API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+
+def mark_committed(spark: SparkSession, folder: str, marker: str) -> None:
+    """Write the empty file ``marker`` into ``folder``; readers trust only marked folders."""
+    fs, path = hadoop_fs(spark, folder)
+    fs.create(path(f"{folder}/{marker}"), True).close()
+
+
+def committed_children(spark: SparkSession, folder: str, marker: str) -> list[tuple[str, int]]:
+    """(name, modification time) of the sub-folders of ``folder`` holding ``marker``."""
+    fs, path = hadoop_fs(spark, folder)
+    root = path(folder)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and fs.exists(path(f"{folder}/{name}/{marker}")):
+            out.append((name, int(status.getModificationTime())))
+    return out
 
 
 def local_path(path: str) -> str:

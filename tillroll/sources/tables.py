@@ -9,13 +9,14 @@ never see a half-finished refresh.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.session import path_exists
+from tillroll.session import committed_children, mark_committed, path_exists
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -52,55 +53,51 @@ class Warehouse:
     Each refresh writes a new snapshot folder ``snap-<n>-<id>``; a marker file
     written last makes it current. Readers take the newest marked snapshot, so
     a refresh that fails or stops half-way leaves the previous tables in use.
-    Appends write extra folders inside the current snapshot's table folder,
-    each committed by Spark's job commit as one unit.
+    Appends add batch folders inside the current snapshot's table folders.
+    Every write goes to a folder of its own and is trusted only once its
+    marker exists, so nothing is ever overwritten or removed: a retried
+    append writes a new attempt, and readers use the latest marked attempt
+    of each batch.
     """
 
     MARKER = "_SNAPSHOT_COMMITTED"
+    BATCH_MARKER = "_BATCH_COMMITTED"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def snapshots(self) -> list[str]:
         """Committed snapshot folder names, oldest first."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        names = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("snap-") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{self.MARKER}")
-            ):
-                names.append(name)
+        names = [n for n, _ in committed_children(self.spark, self.root, self.MARKER) if n.startswith("snap-")]
         return sorted(names, key=lambda n: int(n.split("-")[1]))
 
     def current(self) -> str | None:
         snaps = self.snapshots()
         return f"{self.root}/{snaps[-1]}" if snaps else None
 
+    @staticmethod
+    def _batch_folder(batch_name: str) -> str:
+        # The attempt's start time first, so the newest attempt sorts last.
+        return f"batch=add-{batch_name}--{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def _table_paths(self, snap: str, table: str, exclude_batch: str | None) -> list[str]:
+        latest: dict[str, tuple[int, str]] = {}
+        for name, stamp in committed_children(self.spark, f"{snap}/{table}", self.BATCH_MARKER):
+            batch = name.rsplit("--", 1)[0]
+            if exclude_batch is not None and batch == f"batch=add-{exclude_batch}":
+                continue
+            if batch not in latest or name > latest[batch][1]:
+                latest[batch] = (stamp, name)
+        return [f"{snap}/{table}/{name}" for _, name in sorted(latest.values(), key=lambda v: v[1])]
+
     def read(self, table: str, exclude_batch: str | None = None) -> DataFrame:
         """The current rows of ``table``; ``exclude_batch`` leaves one appended batch out."""
         snap = self.current()
         if snap is None:
             raise FileNotFoundError(f"no committed tables under {self.root}")
-        # Each table folder holds one ``batch=<name>`` folder per write.
-        df = self.spark.read.parquet(f"{snap}/{table}")
-        if exclude_batch is not None:
-            df = df.where(F.col("batch") != F.lit(self._batch_folder(exclude_batch)))
-        return conform(df, table)
-
-    @staticmethod
-    def _batch_folder(batch_name: str) -> str:
-        # A fixed prefix keeps the partition values text, never inferred as numbers.
-        return f"add-{batch_name}"
+        paths = self._table_paths(snap, table, exclude_batch)
+        return conform(self.spark.read.schema(schemas.SCHEMAS[table]).parquet(*paths), table)
 
     def read_all(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in schemas.TABLES}
@@ -111,21 +108,24 @@ class Warehouse:
         number = int(snaps[-1].split("-")[1]) + 1 if snaps else 1
         snap = f"{self.root}/snap-{number:08d}-{uuid.uuid4().hex[:8]}"
         for table, df in tables.items():
-            conform(df, table).write.mode("overwrite").parquet(f"{snap}/{table}/batch=base")
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{snap}/{self.MARKER}"), True).close()
+            folder = f"{snap}/{table}/batch=base"
+            conform(df, table).write.parquet(folder)
+            mark_committed(self.spark, folder, self.BATCH_MARKER)
+        mark_committed(self.spark, snap, self.MARKER)
         return snap
 
     def append(self, table: str, df: DataFrame, batch_name: str) -> None:
-        """Add ``df``'s rows to ``table`` as the sub-folder ``batch_name``.
+        """Add ``df``'s rows to ``table`` as the batch ``batch_name``.
 
-        Writing the same batch name again replaces that batch, so a retried
-        batch never lands twice.
+        Appending the same batch name again (a retry) supersedes the earlier
+        attempt for readers, so a retried batch never lands twice.
         """
         snap = self.current()
         if snap is None:
             raise FileNotFoundError(f"no committed tables under {self.root}")
-        conform(df, table).write.mode("overwrite").parquet(f"{snap}/{table}/batch={self._batch_folder(batch_name)}")
+        folder = f"{snap}/{table}/{self._batch_folder(batch_name)}"
+        conform(df, table).write.parquet(folder)
+        mark_committed(self.spark, folder, self.BATCH_MARKER)
 
     def register_views(self) -> None:
         for table in schemas.TABLES:

@@ -1,17 +1,23 @@
 """Tables that streaming queries keep up to date, one version per micro-batch.
 
-Each micro-batch writes a complete new version of the table into its own
-folder named by the batch id, then a marker file. Readers take the newest
-marked version, so they never see a half-written batch, and a batch that
-is replayed after a stop rewrites the same folder instead of adding rows
-twice. Upserts build the new version from the previous one minus the
-updated keys, plus the updated rows.
+Each micro-batch writes a complete new version of the table into a new
+folder named by the batch id and an attempt id, then a marker file. Readers
+take the newest marked version, so they never see a half-written batch. A
+batch that is replayed after a stop writes a new attempt of the same
+version, which supersedes the earlier one for readers; nothing is ever
+overwritten or removed. Upserts build the new version from the previous one
+minus the updated keys, plus the updated rows.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import committed_children, mark_committed
+
 MARKER = "_VERSION_COMMITTED"
 
 
@@ -20,22 +26,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    def _attempts(self) -> dict[int, str]:
+        """The newest committed attempt folder of every version."""
+        best: dict[int, tuple[int, str]] = {}
+        for name, stamp in committed_children(self.spark, self.root, MARKER):
+            if not name.startswith("v-"):
+                continue
+            version = int(name[2:14])
+            # Attempt names carry their start time, so the newest sorts last.
+            if version not in best or name > best[version][1]:
+                best[version] = (stamp, name)
+        return {v: f"{self.root}/{name}" for v, (_, name) in best.items()}
 
     def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{MARKER}")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(self._attempts())
 
     def latest(self, before: int | None = None) -> int | None:
         versions = [v for v in self.versions() if before is None or v < before]
@@ -45,13 +49,13 @@ class VersionedTable:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v-{version:012d}")
+        return self.spark.read.parquet(self._attempts()[version])
 
     def write(self, df: DataFrame, version: int) -> None:
-        folder = f"{self.root}/v-{version:012d}"
-        df.write.mode("overwrite").parquet(folder)
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKER}"), True).close()
+        """Write ``df`` as ``version`` in a new folder; a later attempt supersedes earlier ones."""
+        folder = f"{self.root}/v-{version:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(folder)
+        mark_committed(self.spark, folder, MARKER)
 
     def upsert(self, updates: DataFrame, keys: list[str], version: int) -> None:
         """New version = the version before ``version`` with ``updates`` replacing rows by ``keys``.
