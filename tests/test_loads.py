@@ -118,3 +118,17 @@ def test_csv_sink_on_exported_orders(spark):
     assert back.count() == orders.count()
     assert back.exceptAll(orders).isEmpty() and orders.exceptAll(back).isEmpty()
     assert back.where(F.col("shipping_address").contains("\n")).count() > 0
+
+
+def test_unmarked_and_superseded_batches_are_not_read(spark):
+    root = new_work_dir(spark, "test-batches")
+    warehouse = Warehouse(spark, root)
+    warehouse.refresh(golden.tables(spark))
+    extra = golden.tables(spark)[schemas.ORDERS].where("order_id = 1").withColumn("order_id", F.lit(100).cast("bigint"))
+    # A crash after writing data but before the marker leaves an unmarked folder behind.
+    extra.write.parquet(f"{warehouse.current()}/{schemas.ORDERS}/batch=add-crashed--0-0")
+    assert warehouse.read(schemas.ORDERS).count() == 6
+    warehouse.append(schemas.ORDERS, extra, "retry")
+    warehouse.append(schemas.ORDERS, extra, "retry")
+    assert warehouse.read(schemas.ORDERS).count() == 7
+    assert warehouse.read(schemas.ORDERS, exclude_batch="retry").count() == 6
