@@ -81,3 +81,12 @@ def test_hourly_counts_drop_rows_after_their_hour_closed(spark):
         ).awaitTermination()
     got = {r.hour_start.hour: r.orders for r in table.read().collect()}
     assert got == {10: 1, 14: 2}
+
+
+def test_unmarked_version_is_ignored(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "test-unmarked"))
+    table.write(spark.createDataFrame([(1, "a")], "k bigint, v string"), 0)
+    # A batch that stopped before its marker leaves a folder readers must skip.
+    spark.createDataFrame([(9, "z")], "k bigint, v string").write.parquet(f"{table.root}/v-{1:012d}-0-0")
+    assert table.versions() == [0]
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
