@@ -24,7 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # One random number for each byte value at each of 64 positions of a word.
 _CODES = np.random.default_rng(7).integers(0, 2**64, 64 * 256, dtype=np.uint64)
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+# An odd factor for each place in a window of words.
+_MULTIPLIERS = np.random.default_rng(8).integers(0, 2**64, 16, dtype=np.uint64) | np.uint64(1)
 
 
 class Chunk(NamedTuple):
@@ -81,17 +82,21 @@ def words(chunk: Chunk, lower: bool = False) -> Words:
     first = np.searchsorted(starts, chunk.offsets)
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), first)
-    lengths = ends - starts
-    compact = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum()), dtype=np.int32) - np.repeat(compact, lengths).astype(np.int32)
-    codes = _CODES[((place & 63) << 8) | data[inside[1:-1]]]
+    return Words(starts, ends, hash_runs(data[inside[1:-1]], ends - starts), first)
+
+
+def hash_runs(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte strings that lie one after the other; no length is 0."""
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(len(data), dtype=np.int32) - np.repeat(starts, lengths).astype(np.int32)
+    codes = _CODES[((place & 63) << 8) | data]
     if lengths.max() > 64:
         codes = codes * ((place >> 6).astype(np.uint64) * np.uint64(2) + np.uint64(1))
-    return Words(starts, ends, mix(np.add.reduceat(codes, compact)), first)
+    return mix(np.add.reduceat(codes, starts))
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of ``width`` (1 to 3) consecutive words; fewer words make one run of all."""
+    """Hash of each run of ``width`` (1 to 16) consecutive words; fewer words make one run of all."""
     width = min(width, len(hashes))
     if not width:
         return hashes
