@@ -1,7 +1,7 @@
 """Group documents whose word-shingle sets have a high Jaccard similarity.
 
-The shingles of the corpus have one global order: frequent ones last, others
-by hash. Sets that reach the similarity share a shingle among their first few,
+The shingles of the corpus have one global order, those of rare words first.
+Sets that reach the similarity share a shingle among their first few,
 so only those are indexed. Every document joins the group of the smallest
 document it shares such a shingle with; within a group the order is cut into
 fragments, each fragment gives its part of every pair's overlap, and the parts
@@ -12,6 +12,7 @@ together, so a large group of near copies never becomes a list of all pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,50 +26,51 @@ from tillroll.llm.graph import components
 from tillroll.llm.lineage import checkpointed
 from tillroll.llm.text import chunks, windows, words
 
-# Shingles fall into this many counters to find the frequent ones. A counter is
-# frequent from 8 times the mean on, so at most an eighth of them can be.
-COUNTERS = 1 << 18
+# Words fall into this many counters, which tell frequent from rare ones.
+COUNTER_BITS = 18
 # Shingles of a group compared at once in one task; larger groups are split.
 BLOCK = 1 << 20
 # Shingles per fragment of the global order.
 FRAGMENT = 4096
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, A-Z lower-cased."""
+def word_lists(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of each text's words, A-Z lower-cased."""
     for chunk in chunks(texts):
         found = words(chunk, lower=True)
         for k in range(len(chunk.offsets) - 1):
-            yield np.unique(windows(found.hashes[found.first[k] : found.first[k + 1]], width))
+            yield found.hashes[found.first[k] : found.first[k + 1]]
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    for found in word_lists(texts):
+        yield np.unique(windows(found, width))
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - 18)).astype(np.int64)
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _frequent(docs: DataFrame, width: int) -> np.ndarray:
-    """Per counter: 0, or the binary logarithm of its count if it is frequent."""
+def _word_levels(docs: DataFrame) -> np.ndarray:
+    """Per counter, 4 times the binary logarithm of how much above the mean its count is; 0 up to the mean."""
+    counters = 1 << COUNTER_BITS
 
     def count(batches):
-        seen = np.zeros(COUNTERS, dtype=np.int64)
+        seen = np.zeros(counters, dtype=np.int64)
         for batch in batches:
-            parts = [np.zeros(0, np.int64)]
-            for shingles in shingle_sets(batch.column(0), width):
-                parts.append(_counter(shingles))
-            seen += np.bincount(np.concatenate(parts), minlength=COUNTERS)
-        # What is frequent overall is so in some task; counts below its mean can't matter.
-        kept = np.flatnonzero(seen > 4 * max(1, seen.mean()))
-        total = pa.array([seen.sum()] + [0] * len(kept), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(-1, kept)), pa.array(np.append(0, seen[kept])), total], ["counter", "n", "total"]
-        )
-
-    counted = docs.select("text").mapInArrow(count, "counter long, n long, total long")
-    sums = checkpointed(counted.groupBy("counter").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    total = sums.agg(F.sum("total")).first()[0] or 0
-    levels = np.zeros(COUNTERS, dtype=np.uint8)
-    for row in sums.where((F.col("counter") >= 0) & (F.col("n") >= max(16, 8 * total // COUNTERS))).collect():
-        levels[row["counter"]] = row["n"].bit_length()
+            found = [np.zeros(0, np.uint64), *word_lists(batch.column(0))]
+            seen += np.bincount(_counter(np.concatenate(found)), minlength=counters)
+        # A task's counts below its own mean are left out: they can't lift a counter far above the overall mean.
+        kept = np.flatnonzero(seen > seen.mean())
+        columns = [np.append(-1, kept), np.append(seen.sum(), seen[kept])]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["counter", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counter, n = counts["counter"].to_numpy(), counts["n"].to_numpy()
+    mean = max(1.0, n[counter < 0].sum() / counters)
+    levels = np.zeros(counters, dtype=np.uint8)
+    levels[counter[counter >= 0]] = 4 * np.log2(np.maximum(1, n[counter >= 0] / mean))
     return levels
 
 
@@ -78,9 +80,12 @@ def _index(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> Dat
     def index(batches):
         for batch in batches:
             sizes, digests, prefixes = [], [], []
-            for shingles in shingle_sets(batch.column(1), width):
-                n = len(shingles)
-                order = np.argsort(levels[_counter(shingles)], kind="stable")
+            for found in word_lists(batch.column(1)):
+                shingles, at = np.unique(windows(found, width), return_index=True)
+                n, common = len(shingles), levels[_counter(found)].astype(np.int64)
+                total = np.append(0, np.cumsum(common))
+                frequency = total[np.minimum(at + width, len(found))] - total[at]
+                order = np.lexsort((shingles, frequency))
                 sizes.append(n)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None)
                 prefixes.append(shingles[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64))
@@ -142,17 +147,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id reachable by links, one row per input row. Texts without words
     (null, empty, blank) have no shingles and no links. Rows that share a
     doc_id are one node of the graph; a row without doc_id links with nothing
-    and gets a null component. Shingles are compared by 64-bit hashes.
+    and gets a null component. Shingles are compared by hashes: 64 bits to
+    find equal sets and partners, 40 bits for the overlap of a pair.
     """
-    levels = _frequent(docs, width)
-    index = checkpointed(_index(docs, width, percent, levels))
+    index = checkpointed(_index(docs, width, percent, _word_levels(docs)))
     # Equal sets need no comparison: the smallest doc_id stands for all of them.
     classes = index.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     heads = index.join(classes.where("class_id IS NOT NULL"), "digest").where("doc_id = class_id").select("doc_id", "n", "prefix")
-    tokens = heads.select("doc_id", F.explode("prefix").alias("token"))
-    leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where("leader < other")
-    groups = tokens.join(leaders, "token").select("leader", "doc_id").distinct()
-    members = checkpointed(groups.join(heads.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id"))
+    members = checkpointed(_groups(heads, percent))
     links = _links(docs, members, width, percent)
     copies = index.join(classes, "digest").where("doc_id <> class_id").selectExpr("doc_id AS a", "class_id AS b")
     found = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
@@ -161,6 +163,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each hash: enough to tell the shingles of a few documents apart."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
+    wide[:, 3:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
+def _groups(heads: DataFrame, percent: int) -> DataFrame:
+    """Members (leader, doc_id, n) of the groups to compare: whoever shares a prefix shingle and has a similar set size."""
+    tokens = heads.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
+    sizes = tokens.groupBy("token").agg(
+        F.count("*").alias("docs"), F.sum("n").alias("total"), F.min(F.col("n") - F.col("place")).alias("rest")
+    )
+    # Most shared shingles stand in two documents. If it is the first that the two share, all other common
+    # ones come after it in both, and there must be enough left for the similarity.
+    shared = sizes.where(f"docs > 2 OR (docs = 2 AND {100 + percent} * rest >= {percent} * total)").select("token")
+    # Sizes that can reach the similarity lie in the same or in neighbouring steps.
+    step = F.floor(F.log(F.col("n")) / -math.log(percent / 100 - 1e-6)) if percent < 100 else F.col("n")
+    near = tokens.join(shared, "token").withColumn("step", F.explode(F.array(step, step + 1)))
+    leaders = near.groupBy("token", "step").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    groups = near.join(leaders.where("leader < last"), ["token", "step"]).select("leader", "doc_id", "n").distinct()
+    # A leader often belongs to another's group itself; its members then go there too, and meet once instead of twice.
+    above = groups.groupBy("doc_id").agg(F.min("leader").alias("top")).withColumnRenamed("doc_id", "leader")
+    return groups.join(above, "leader").select(F.col("top").alias("leader"), "doc_id", "n").distinct()
+
+
 def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges a, b that connect what the groups of ``members`` (leader, doc_id, n) hold of each component."""
     bits = key_filter(members.select("doc_id"))
@@ -168,7 +200,7 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
     def sets(batches):
         for batch in batches:
             batch = batch.filter(pa.array(passes(bits, batch.column(0).to_numpy())))
-            packed = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
+            packed = [_pack(s) for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 
     texts = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
@@ -188,7 +220,7 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", ignore_index=True)
         ids = group["doc_id"].to_numpy()
-        root = connect([np.frombuffer(x, dtype=np.uint64) for x in group["shingles"]], percent)
+        root = connect([_unpack(x) for x in group["shingles"]], percent)
         out = pd.DataFrame({"a": ids, "b": ids[root]})
         return out[out["a"] != out["b"]]
 
