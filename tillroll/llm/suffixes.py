@@ -27,6 +27,8 @@ BLOCK = 1 << 19
 # Different contexts of one anchor that are sorted together. The windows of an
 # anchor with more are compared by hash, spread over all tasks.
 CONTEXTS = 512
+# Contexts whose windows fill one part there.
+PART = 4096
 
 
 def sorted_suffixes(texts: list[bytes], length: int) -> tuple[bytes, list[int], list[int]]:
@@ -169,24 +171,35 @@ def _by_suffixes(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def _by_hash(contexts: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many contexts: count equal windows instead of sorting them."""
+    """The same for anchors with very many contexts: windows are dealt by hash, and equal ones meet in one part."""
 
-    def windows(batches):
+    def deal(batches):
         for batch in batches:
-            for anchor, context, data in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            for anchor, context, data, rivals in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 found = np.array([_digest(data[k : k + length]) for k in range(len(data) - length + 1)], dtype=np.int64)
-                same = np.full(len(found), anchor), np.full(len(found), context)
+                part = found.view(np.uint64) % np.uint64(rivals // PART + 1)
+                rows = [(anchor, int(p), context, np.flatnonzero(part == p)) for p in np.unique(part)]
+                columns = [[r[k] for r in rows] for k in range(3)]
+                places, windows = [r[3] for r in rows], [found[r[3]] for r in rows]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, same), pa.array(np.arange(len(found))), pa.array(found)],
-                    ["anchor", "context", "at", "window"],
+                    [*(pa.array(c, pa.int64()) for c in columns), pa.array([p.tobytes() for p in places]), pa.array([w.tobytes() for w in windows])],
+                    ["anchor", "part", "context", "places", "windows"],
                 )
 
-    schema = "anchor long, context long, at long, window long"
-    every = contexts.select("anchor", "context", "bytes").mapInArrow(windows, schema)
-    twice = every.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
-    return every.join(twice, ["anchor", "window"]).groupBy("anchor", "context").agg(
-        F.min("at").alias("first"), F.max("at").alias("last")
-    )
+    def match(group: pd.DataFrame) -> pd.DataFrame:
+        windows = np.frombuffer(b"".join(group["windows"]), dtype=np.int64)
+        places = np.frombuffer(b"".join(group["places"]), dtype=np.int64)
+        owner = np.repeat(np.arange(len(group)), [len(w) // 8 for w in group["windows"]])
+        _, kind, count = np.unique(windows, return_inverse=True, return_counts=True)
+        twice = count[kind] > 1
+        spans = pd.DataFrame({"row": owner[twice], "at": places[twice]}).groupby("row")["at"].agg(["min", "max"])
+        own = group.iloc[spans.index]
+        return pd.DataFrame({"anchor": own["anchor"].to_numpy(), "context": own["context"].to_numpy(), "first": spans["min"].to_numpy(), "last": spans["max"].to_numpy()})
+
+    schema = "anchor long, part long, context long, places binary, windows binary"
+    dealt = contexts.select("anchor", "context", "bytes", "contexts").mapInArrow(deal, schema)
+    found = dealt.groupBy("anchor", "part").applyInPandas(match, "anchor long, context long, first long, last long")
+    return found.groupBy("anchor", "context").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
