@@ -174,6 +174,16 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def _only(tokens: np.ndarray):
+    """Leave out the rows whose ``token`` is in one document only, before they are shuffled once more."""
+
+    def kept(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passes(tokens, batch.column(2).to_numpy())))
+
+    return kept
+
+
 def _groups(heads: DataFrame, percent: int) -> DataFrame:
     """Members (leader, doc_id, n) of the groups to compare: whoever shares a prefix shingle and has a similar set size."""
     tokens = heads.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
@@ -182,7 +192,8 @@ def _groups(heads: DataFrame, percent: int) -> DataFrame:
     )
     # Most shared shingles stand in two documents. If it is the first that the two share, all other common
     # ones come after it in both, and there must be enough left for the similarity.
-    shared = sizes.where(f"docs > 2 OR (docs = 2 AND {100 + percent} * rest >= {percent} * total)").select("token")
+    shared = checkpointed(sizes.where(f"docs > 2 OR (docs = 2 AND {100 + percent} * rest >= {percent} * total)").select("token"))
+    tokens = tokens.select("doc_id", "n", "token").mapInArrow(_only(key_filter(shared)), "doc_id long, n long, token long")
     # Sizes that can reach the similarity lie in the same or in neighbouring steps.
     step = F.floor(F.log(F.col("n")) / -math.log(percent / 100 - 1e-6)) if percent < 100 else F.col("n")
     near = tokens.join(shared, "token").withColumn("step", F.explode(F.array(step, step + 1)))

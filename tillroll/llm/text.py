@@ -38,11 +38,13 @@ class Chunk(NamedTuple):
 
 def chunks(texts: pa.Array, limit: int = 1 << 16) -> Iterator[Chunk]:
     """Cut an Arrow string array into chunks of about ``limit`` bytes; null counts as empty."""
-    texts = pa.concat_arrays([texts.fill_null("")]).cast(pa.large_string())
     if not len(texts):
         return
+    if texts.null_count:
+        texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(offsets, dtype=width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
