@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 import pytest
 
 from compare import duck_views
 from tillroll import jobs
+from tillroll.operators import identity
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -144,6 +146,15 @@ def test_identity_groups_follow_chains(spark):
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
 
 
+def test_long_chains_settle(spark):
+    # Made-up accounts in random order, each sharing a phone with the next.
+    order = list(range(1, 301))
+    random.Random(3).shuffle(order)
+    rows = [(user, None, f"555-{k}") for k, user in enumerate(order)] + [(user, None, f"555-{k + 1}") for k, user in enumerate(order[:-1])]
+    users = spark.createDataFrame(rows, "user_id bigint, email string, phone string")
+    assert {tuple(r) for r in identity.user_identity_groups(users).collect()} == {(user, 1, 300) for user in order}
+
+
 def test_rfm_segments_scores_and_labels(spark, source):
     from pyspark.sql import functions as F
 
@@ -162,6 +173,8 @@ def test_rfm_segments_scores_and_labels(spark, source):
         assert r.recency_days >= 0
         if r.segment == "champions":
             assert min(r.r_score, r.f_score, r.m_score) >= 4
+        if r.r_score <= 2 and r.f_score >= 3:
+            assert r.segment == "at_risk"
         if r.segment == "new":
             assert r.frequency == 1 and r.r_score >= 4
     # Recency scores follow recency: a more recent buyer never scores lower.

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll import schemas
+from tillroll import jobs, schemas
 from tillroll.operators import generate, quality
 from tillroll.operators.transforms import backfill_order_totals
 from tillroll.session import new_work_dir
 from tillroll.sources.csv_files import read_csv
+from tillroll.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 6, 30, 12, 0, 0)
 
@@ -159,3 +160,9 @@ def test_payment_time_falls_back_without_order_time(spark):
     )
     row = generate.gen_payments(orders, seed=1, as_of=AS_OF).first()
     assert AS_OF - dt.timedelta(days=366) <= row.payment_date <= AS_OF
+
+
+def test_payments_job_copies_stored_totals(spark, small_dir):
+    orders = read_table(spark, small_dir, "shop_orders")
+    totals = {r.order_id: r.total_amount for r in orders.collect()}
+    assert all(r.amount == totals[r.order_id] for r in jobs.gen_payments(spark, small_dir).collect())

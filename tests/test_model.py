@@ -54,3 +54,11 @@ def test_calibrated_on_held_out_attempts(spark):
     assert abs(held_out.predicted - held_out.actual) < 0.03
     assert 0.4 < auc <= 1.0
     assert scores.count() == read_table(spark, source, "shop_payments").select("payment_id").distinct().count()
+
+
+def test_a_users_tier_is_the_highest(spark, small_dir):
+    users = spark.createDataFrame([(1, "silver"), (1, " Platinum"), (2, "gold"), (2, "silver")], "user_id bigint, loyalty_status string")
+    orders, payments = (read_table(spark, small_dir, name) for name in ("shop_orders", "shop_payments"))
+    orders = orders.withColumn("user_id", F.col("order_id") % 2 + 1)
+    tiers = model.attempt_features(orders, payments, users).select("tier").distinct().collect()
+    assert {r.tier for r in tiers} - {"unknown"} == {"platinum", "gold"}

@@ -50,7 +50,7 @@ def test_run_analytics_keeps_the_fixed_order(spark):
     assert [r.query_order for r in stacked] == [1] * 5 + [2] * 4 + [3] * 3 + [4] * 4
     first_month = json.loads([r.row for r in stacked if r.query == "monthly_sales"][0])
     assert first_month == {"order_month": "2024-12", "total_orders": 1, "revenue": 220.0, "avg_order_value": 220.0}
-    assert analytics_run.warn_if_empty(results) == []
+    assert analytics_run.warn_if_empty(analytics_run.stack_results(results), results) == []
 
 
 def test_run_sql_over_views(spark):
@@ -61,6 +61,8 @@ def test_run_sql_over_views(spark):
     assert [(r.status, r.n) for r in got] == [("cancelled", 1), ("delivered", 2), ("pending", 2), ("shipped", 1)]
     status = analytics_run.run_sql(spark, shop, analytics_run.STATUS_REVENUE_SQL).collect()
     assert status[0].status == "delivered" and float(status[0].revenue) == 240.0
+    twice = shop | {"shop_orders": shop["shop_orders"].unionByName(shop["shop_orders"])}
+    assert analytics_run.run_sql(spark, twice, analytics_run.STATUS_REVENUE_SQL).collect() == status
 
 
 def test_headline_statements_equal_the_dataframe_queries(spark, small_dir, tmp_path):

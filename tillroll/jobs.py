@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schemas
 from tillroll.operators import analytics, approx, generate, identity, model, quality, transforms
 from tillroll.plans import analytics_run, ingest, report, uploads_append
-from tillroll.session import new_work_dir
+from tillroll.session import checkpoint_root, new_work_dir
 from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import Warehouse, read_table, table_exists
 
@@ -297,9 +297,11 @@ def health_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four headline results in their fixed order, stacked."""
+    checkpoint_root(spark)
     results = analytics_run.run_analytics(_shop(spark, source_dir))
-    analytics_run.warn_if_empty(results)
-    return analytics_run.stack_results(results)
+    stacked = analytics_run.stack_results(results).checkpoint(eager=True)
+    analytics_run.warn_if_empty(stacked, results)
+    return stacked
 
 
 def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,7 +361,7 @@ def upload_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
             f"{out}/{target}"
         )
     quarantine.write.parquet(f"{out}/_quarantine")
-    return quarantine
+    return spark.read.parquet(f"{out}/_quarantine")
 
 
 def append_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,11 +407,8 @@ def gen_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gen_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One payment per order of the orders table, after back-filling totals from its lines."""
-    filled = transforms.backfill_order_totals(
-        _t(spark, source_dir, schemas.ORDERS), _t(spark, source_dir, schemas.ORDER_ITEMS)
-    )
-    return generate.gen_payments(filled)
+    """One payment per order of the orders table, with the order's total as its amount."""
+    return generate.gen_payments(_t(spark, source_dir, schemas.ORDERS))
 
 
 def generate_dataset(spark: SparkSession, source_dir: str) -> DataFrame:

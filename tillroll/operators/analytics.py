@@ -239,23 +239,26 @@ GROUP BY c.signup_month
 """
 
 
-def revenue_by_loyalty(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Users, buyers, orders and revenue per loyalty tier.
+def highest_tier(users: DataFrame) -> DataFrame:
+    """(user_id, loyalty_status): each user's highest normalized tier across its rows.
 
-    A user's tier is its highest normalized tier across its rows
-    (bronze < silver < gold < platinum); other spellings rank below bronze.
+    Bronze < silver < gold < platinum; other spellings rank below bronze.
     """
     tier = normalized("loyalty_status")
     rank = F.coalesce(
         *[F.when(tier == F.lit(name), F.lit(r)) for name, r in LOYALTY_RANK.items()], F.lit(0)
     )
-    best = (
+    return (
         users.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.max(F.when(tier.isNotNull(), F.struct(rank.alias("r"), tier.alias("t")))).alias("best"))
         .select("user_id", F.col("best.t").alias("loyalty_status"))
     )
-    return _user_attribute_join(best, orders, "loyalty_status").orderBy(F.asc_nulls_first("loyalty_status"))
+
+
+def revenue_by_loyalty(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users, buyers, orders and revenue per loyalty tier, each user in its highest one."""
+    return _user_attribute_join(highest_tier(users), orders, "loyalty_status").orderBy(F.asc_nulls_first("loyalty_status"))
 
 
 REVENUE_BY_LOYALTY_SQL = """
@@ -949,8 +952,8 @@ def rfm_segments(orders: DataFrame, relative_error: float = 0.001) -> DataFrame:
     Recency is days from the buyer's last order to the latest order in the
     data. Quintile cutoffs come from ``approxQuantile`` (a distributed sketch;
     only the twelve cutoffs reach the Spark driver). Segments: champions
-    (recent, frequent, high spend), loyal (frequent), at_risk (frequent once,
-    not recent), new (recent, one order), hibernating (neither recent nor
+    (recent, frequent, high spend), at_risk (frequent once, not recent), loyal
+    (frequent), new (recent, one order), hibernating (neither recent nor
     frequent), regular otherwise.
     """
     per_user = orders_per_user(orders)
@@ -973,8 +976,8 @@ def rfm_segments(orders: DataFrame, relative_error: float = 0.001) -> DataFrame:
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (
         F.when((r >= 4) & (f >= 4) & (m >= 4), "champions")
-        .when(f >= 4, "loyal")
         .when((r <= 2) & (f >= 3), "at_risk")
+        .when(f >= 4, "loyal")
         .when((r >= 4) & (F.col("frequency") == 1), "new")
         .when((r <= 2) & (f <= 2), "hibernating")
         .otherwise("regular")

@@ -7,9 +7,10 @@ components of these links, chains included.
 The graph is bipartite: accounts on one side, contact values on the other.
 Each round gives every contact value the smallest label of its accounts and
 every account the smallest label of its contact values, both as grouped
-minimums. Labels only shrink, and a round that changes nothing ends the
-search; the number of rounds follows the longest chain, not the number of
-accounts. A contact value shared by a large share of all accounts is
+minimums. An account that finds a smaller label passes it on to the account
+its old label names, and every label is then replaced by its own account's
+label, so a chain shortens to a fraction each round. Labels only shrink, and a
+round that changes nothing ends the search. A contact value shared by a large share of all accounts is
 combined map-side like any other key. Labels are checkpointed each round so
 the plan does not grow with the number of rounds.
 """
@@ -34,23 +35,24 @@ def contact_links(users: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_labels(links: DataFrame) -> DataFrame:
     """(user_id, label): the smallest user_id reachable through shared contacts."""
     checkpoint_root(links.sparkSession)
     links = links.checkpoint(eager=True)
     labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         contact_label = links.join(labels, "user_id").groupBy("contact").agg(F.min("label").alias("_c"))
         proposed = links.join(contact_label, "contact").groupBy("user_id").agg(F.min("_c").alias("_p"))
-        updated = (
-            labels.join(proposed, "user_id", "left")
-            .select("user_id", F.least("label", "_p").alias("label"), (F.col("_p") < F.col("label")).alias("_moved"))
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("user_id", "label")
-        if updated.where(F.col("_moved")).isEmpty():
+        moved = labels.join(proposed, "user_id").where(F.col("_p") < F.col("label")).checkpoint(eager=True)
+        if moved.isEmpty():
             return labels
-    raise RuntimeError("contact groups did not settle")
+        smaller = moved.select("user_id", "_p").unionByName(moved.select(F.col("label").alias("user_id"), "_p"))
+        lowest = smaller.groupBy("user_id").agg(F.min("_p").alias("_p"))
+        updated = labels.join(lowest, "user_id", "left").select("user_id", F.least("label", "_p").alias("label"))
+        named = updated.select(F.col("user_id").alias("label"), F.col("label").alias("_next"))
+        labels = (
+            updated.join(named, "label").select("user_id", F.least("label", "_next").alias("label")).checkpoint(eager=True)
+        )
 
 
 def user_identity_groups(users: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import minutes_between, normalized
+from tillroll.operators.analytics import highest_tier
 from tillroll.operators.common import unique_rows
 
 CATEGORICAL = ("method", "tier")
@@ -30,7 +31,7 @@ def attempt_features(orders: DataFrame, payments: DataFrame, users: DataFrame) -
     """One row per distinct payment attempt with its features and label."""
     pays = unique_rows(payments, "payment_id", "order_id", "payment_method", "amount", "payment_status", "payment_date")
     order_side = unique_rows(orders, "order_id", "user_id", "order_date")
-    tier = users.groupBy("user_id").agg(F.max(normalized("loyalty_status")).alias("tier"))
+    tier = highest_tier(users).withColumnRenamed("loyalty_status", "tier")
     # An order has a handful of attempts, so numbering them per order is cheap.
     attempt = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_date", "payment_id"))
     joined = pays.join(order_side, "order_id", "left").join(tier, "user_id", "left")

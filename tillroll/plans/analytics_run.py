@@ -8,6 +8,7 @@ Spark's dialect, so Catalyst plans it like any DataFrame query.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,9 +64,10 @@ def stack_results(results: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def warn_if_empty(results: dict[str, DataFrame]) -> list[str]:
-    """Log a warning for each empty result (an empty result is not an error)."""
-    empty = [name for name, df in results.items() if df.isEmpty()]
+def warn_if_empty(stacked: DataFrame, names: Iterable[str]) -> list[str]:
+    """Log a warning for each of ``names`` without rows in ``stack_results`` (an empty result is not an error)."""
+    present = {row["query"] for row in stacked.select("query").distinct().collect()}
+    empty = [name for name in names if name not in present]
     for name in empty:
         log.warning("query %s returned no rows", name)
     return empty
@@ -82,11 +84,11 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql_text: str) ->
     return spark.sql(sql_text)
 
 
-# A caller-style question in Spark SQL: orders and revenue per normalized status.
+# A caller-style question in Spark SQL: orders and revenue per normalized status; repeated rows count once.
 STATUS_REVENUE_SQL = """
 SELECT lower(trim(o.status)) AS status, count(DISTINCT o.order_id) AS orders,
        sum(o.total_amount) AS revenue, count(DISTINCT o.user_id) AS buyers
-FROM shop_orders o
+FROM (SELECT DISTINCT order_id, user_id, status, total_amount FROM shop_orders) o
 GROUP BY lower(trim(o.status))
 ORDER BY revenue DESC NULLS LAST, status
 """

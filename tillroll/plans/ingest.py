@@ -208,7 +208,6 @@ def ingest_quarantine(spark: SparkSession, tables: dict[str, DataFrame], warehou
         loaded[table] = flagged.where(F.size("_reasons") == 0).drop("_reasons")
 
     warehouse = Warehouse(spark, warehouse_root)
-    snapshot = warehouse.refresh(loaded)
     quarantine = reduce(
         lambda a, b: a.unionByName(b),
         [
@@ -220,7 +219,7 @@ def ingest_quarantine(spark: SparkSession, tables: dict[str, DataFrame], warehou
             for name, df in flagged_all.items()
         ],
     )
-    quarantine.write.parquet(f"{snapshot}/_quarantine")
+    warehouse.refresh(loaded, beside={"_quarantine": quarantine})
     warehouse.register_views()
 
     sources = reduce(

@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 import time
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,10 +134,11 @@ def resolve_outcomes(
     keys: DataFrame,
     needs: DataFrame,
     failed: DataFrame,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """(file_id, status) with every file loaded or rejected.
 
+    Each round decides at least the earliest undecided file, so the rounds end.
+
     Keys here are de-duplicated per file, so repeats inside a file were
     already judged by the stand-alone checks.
     """
@@ -158,10 +160,10 @@ def resolve_outcomes(
     file_needs = needs.distinct().checkpoint(eager=True)
 
     started = time.monotonic()
-    for round_no in range(max_rounds):
+    for round_no in count():
         if status.where(F.col("status") == UNDECIDED).isEmpty():
             log.info("upload outcomes settled after %d rounds in %.1fs", round_no, time.monotonic() - started)
-            break
+            return status
         loaded_id = F.when(F.col("status") == LOADED, F.col("file_id"))
         active_id = F.when(F.col("status") != REJECTED, F.col("file_id"))
         per_key = (
@@ -205,9 +207,6 @@ def resolve_outcomes(
             )
         )
         status = decided.checkpoint(eager=True)
-    else:
-        raise RuntimeError("upload outcomes did not settle")
-    return status
 
 
 def append_outcomes(

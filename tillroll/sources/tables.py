@@ -102,8 +102,12 @@ class Warehouse:
     def read_all(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in schemas.TABLES}
 
-    def refresh(self, tables: dict[str, DataFrame]) -> str:
-        """Write every table of ``tables`` as a new snapshot, then commit it."""
+    def refresh(self, tables: dict[str, DataFrame], beside: dict[str, DataFrame] | None = None) -> str:
+        """Write every table of ``tables`` as a new snapshot, then commit it.
+
+        ``beside`` holds further results by folder name (such as rejected
+        rows) that are committed with the tables or not at all.
+        """
         snaps = self.snapshots()
         number = int(snaps[-1].split("-")[1]) + 1 if snaps else 1
         snap = f"{self.root}/snap-{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -111,6 +115,8 @@ class Warehouse:
             folder = f"{snap}/{table}/batch=base"
             conform(df, table).write.parquet(folder)
             mark_committed(self.spark, folder, self.BATCH_MARKER)
+        for name, df in (beside or {}).items():
+            df.write.parquet(f"{snap}/{name}")
         mark_committed(self.spark, snap, self.MARKER)
         return snap
 

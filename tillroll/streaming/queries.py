@@ -121,12 +121,13 @@ def start_upsert_table(
 def hourly_orders_stream(orders: DataFrame, allowance: str = "2 hours") -> DataFrame:
     """Orders per hour of order_date; an hour closes once the stream's latest
     order time passes its end by ``allowance``, and rows for closed hours are
-    dropped."""
+    dropped. The order ids seen are kept for open hours only."""
     return (
-        orders.dropDuplicates(["order_id"])
-        .withColumn("event_time", F.col("order_date").cast("timestamp"))
+        orders.withColumn("event_time", F.col("order_date").cast("timestamp"))
         .withWatermark("event_time", allowance)
-        .groupBy(F.window("event_time", "1 hour"))
+        .withColumn("window", F.window("event_time", "1 hour"))
+        .dropDuplicates(["order_id", "window"])
+        .groupBy("window")
         .agg(F.count("*").alias("orders"))
         .select(
             F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
