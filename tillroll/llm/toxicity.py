@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import logistic
 from tillroll.llm.labelled import all_labelled, labelled_sample
+from tillroll.llm.lineage import checkpointed
 from tillroll.llm.text import Chunk, chunks
 
 LETTERS = 5
@@ -104,7 +105,7 @@ def _ratios(training: DataFrame) -> DataFrame:
                 )
 
     counts = training.mapInArrow(count, "string long, toxic long, ordinary long")
-    counts = counts.groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counts = checkpointed(counts.groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
     counts = counts.withColumn("tail", F.col("string").bitwiseAND((1 << 8 * (LETTERS - 1)) - 1))
     shared = counts.groupBy("tail").agg(F.count("*").alias("before"))
     sums = counts.agg(
