@@ -3,7 +3,8 @@
 The shingles of the corpus have one global order, those of rare words first.
 Sets that reach the similarity share a shingle among their first few,
 so only those are indexed. Every document joins the group of the smallest
-document it shares such a shingle with; within a group the order is cut into
+document it shares such a shingle with. Short parity sketches rule out members
+that no other one can be similar to. For the rest the order is cut into
 fragments, each fragment gives its part of every pair's overlap, and the parts
 are summed per pair. Groups return only enough links to connect what belongs
 together, so a large group of near copies never becomes a list of all pairs.
@@ -28,8 +29,9 @@ from tillroll.llm.text import chunks, windows, words
 
 # Words fall into this many counters, which tell frequent from rare ones.
 COUNTER_BITS = 18
-# Shingles of a group compared at once in one task; larger groups are split.
+# Shingles, and documents, of a group compared at once in one task; larger groups are split.
 BLOCK = 1 << 20
+BLOCK_DOCS = 2048
 # Shingles per fragment of the global order.
 FRAGMENT = 4096
 
@@ -74,12 +76,45 @@ def _word_levels(docs: DataFrame) -> np.ndarray:
     return levels
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """About one bit per shingle: whether an odd number of them falls on it.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    size = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    """The sketch of the same set with ``width`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint64).reshape(-1, width // 8), axis=0)
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets could reach the similarity with another one, judged by size and sketch; misses none that does."""
+    found = np.zeros(len(sizes), dtype=bool)
+    widths = np.array([len(s) for s in sketches])
+    for width in np.unique(widths):
+        small = widths == width
+        others = np.flatnonzero((widths >= width) & (percent * sizes <= 100 * sizes[small].max()))
+        bits, n = np.stack([_folded(sketches[k], width) for k in others]), sizes[others]
+        rows = np.flatnonzero(small[others])
+        for some in np.array_split(rows, 1 + len(rows) * bits.size // (1 << 21)):
+            differ = np.bitwise_count(bits[some][:, None] ^ bits).sum(axis=2, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (n[some][:, None] + n)
+            near[np.arange(len(some)), some] = False
+            found[others[some]] |= near.any(axis=1)
+            found[others] |= near.any(axis=0)
+    return found
+
+
 def _index(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: set size, digest of the set, and the shingles that any partner must share one of."""
+    """Per document: set size, digest and sketch of the set, and the shingles that any partner must share one of."""
 
     def index(batches):
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, sketches, prefixes = [], [], [], []
             for found in word_lists(batch.column(1)):
                 shingles, at = np.unique(windows(found, width), return_index=True)
                 n, common = len(shingles), levels[_counter(found)].astype(np.int64)
@@ -88,19 +123,21 @@ def _index(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> Dat
                 order = np.lexsort((shingles, frequency))
                 sizes.append(n)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None)
+                sketches.append(parity_sketch(shingles) if n else None)
                 prefixes.append(shingles[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.array(sketches, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "digest", "prefix"],
+                ["doc_id", "n", "digest", "sketch", "prefix"],
             )
 
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(
-        index, "doc_id long, n long, digest binary, prefix array<long>"
+        index, "doc_id long, n long, digest binary, sketch binary, prefix array<long>"
     )
 
 
@@ -154,7 +191,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Equal sets need no comparison: the smallest doc_id stands for all of them.
     classes = index.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     heads = index.join(classes.where("class_id IS NOT NULL"), "digest").where("doc_id = class_id").select("doc_id", "n", "prefix")
-    members = checkpointed(_groups(heads, percent))
+    members = checkpointed(_likely(_groups(heads, percent), index, percent))
     links = _links(docs, members, width, percent)
     copies = index.join(classes, "digest").where("doc_id <> class_id").selectExpr("doc_id AS a", "class_id AS b")
     found = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
@@ -204,6 +241,37 @@ def _groups(heads: DataFrame, percent: int) -> DataFrame:
     return groups.join(above, "leader").select(F.col("top").alias("leader"), "doc_id", "n").distinct()
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members by leader, low, high: a group beyond the block size is cut into parts, and each pair of parts compared on its own."""
+    size = F.greatest(F.sum("n") / BLOCK, F.count("*") / BLOCK_DOCS)
+    parts = members.groupBy("leader").agg(F.ceil(size).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (
+        members.join(parts, "leader")
+        .withColumn("own", own)
+        .withColumn("other", other)
+        .where("own <> other OR parts = 1")
+        .selectExpr("leader", "doc_id", "least(own, other) AS low", "greatest(own, other) AS high")
+    )
+
+
+def _likely(members: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The members that may link with another one of their group."""
+
+    def kept(group: pa.Table) -> pa.Table:
+        found = may_link(group["n"].to_numpy(), group["sketch"].to_pylist(), percent)
+        return group.select(["leader", "doc_id", "n"]).filter(pa.array(found))
+
+    return (
+        _blocks(members)
+        .join(index.select("doc_id", "n", "sketch").where("n > 0"), "doc_id")
+        .groupBy("leader", "low", "high")
+        .applyInArrow(kept, "leader long, doc_id long, n long")
+        .distinct()
+    )
+
+
 def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges a, b that connect what the groups of ``members`` (leader, doc_id, n) hold of each component."""
     bits = key_filter(members.select("doc_id"))
@@ -216,17 +284,6 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
 
     texts = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     contents = texts.mapInArrow(sets, "doc_id long, shingles binary")
-    # A group beyond the block size is cut into parts, and each pair of parts compared on its own.
-    parts = members.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = (
-        members.join(parts, "leader")
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .where("own <> other OR parts = 1")
-        .selectExpr("leader", "doc_id", "least(own, other) AS low", "greatest(own, other) AS high")
-    )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", ignore_index=True)
@@ -236,7 +293,7 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
         return out[out["a"] != out["b"]]
 
     return (
-        placed.join(contents, "doc_id")
+        _blocks(members).join(contents, "doc_id")
         .groupBy("leader", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
