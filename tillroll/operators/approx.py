@@ -10,7 +10,7 @@ a rank error of at most n / accuracy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_key
@@ -63,11 +63,9 @@ def heavy_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     lines = unique_rows(items, "order_item_id", "product_id")
     counts = lines.groupBy("product_id").agg(F.count("*").alias("lines_estimate"))
-    # One row per product: the catalog does not grow with the orders, so the
-    # total over all products is a window over a small table.
-    with_total = counts.withColumn("_n", F.sum("lines_estimate").over(Window.partitionBy()))
+    total = counts.agg(F.sum("lines_estimate")).scalar()
     return (
-        with_total.where(F.col("lines_estimate") >= F.lit(min_share) * F.col("_n"))
-        .select("product_id", "lines_estimate", (F.col("lines_estimate") / F.col("_n")).alias("share"))
+        counts.select("product_id", "lines_estimate", (F.col("lines_estimate") / total).alias("share"))
+        .where(F.col("share") >= min_share)
         .orderBy(F.desc("lines_estimate"), "product_id")
     )
