@@ -863,7 +863,7 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.trunc(F.min("signup_date"), "month").alias("cohort_start"))
     )
     sizes = cohort.groupBy("cohort_start").agg(F.count("*").alias("cohort_users"))
-    active_months = unique_rows(orders, "order_id", "user_id", "order_date").select(
+    active_months = orders.select(
         "user_id", F.trunc(F.to_date("order_date"), "month").alias("month_start")
     ).distinct()
     offset = F.months_between("month_start", "cohort_start").cast("int")
