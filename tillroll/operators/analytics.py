@@ -652,13 +652,19 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
         .groupBy(F.trunc(F.to_date("order_date"), "month").alias("month_start"))
         .agg(F.sum("total_amount").alias("revenue"))
     )
-    calendar = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
     ordered = Window.orderBy("month_start")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = calendar.join(monthly, "month_start", "left").select(
-        "month_start", F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY).alias("revenue")
+    # Each month also stands for the months without orders up to the next one.
+    last = F.coalesce(F.add_months(F.lead("month_start").over(ordered), -1), "month_start")
+    filled = (
+        monthly.where(F.col("month_start").isNotNull())
+        .withColumn("last", last)
+        .withColumn("month", F.explode(F.sequence("month_start", "last", F.expr("INTERVAL 1 MONTH"))))
+        .select(
+            F.col("month").alias("month_start"),
+            F.when(F.col("month") == F.col("month_start"), F.col("revenue")).alias("revenue"),
+        )
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY))
     )
     return filled.select(
         month_key("month_start").alias("order_month"),
