@@ -25,7 +25,6 @@ LETTERS = 5
 DISCOUNT = 4.0
 SPAN = 8  # strings that make up one expression
 WORST = 10  # expressions that decide on a document
-SLOTS = 21  # binary logarithm of the size of the table of log-likelihood ratios
 SAMPLE = 8000  # labelled documents that the final calibration is fitted on
 
 _GAP = 32
@@ -35,7 +34,7 @@ _CLASS[[c for c in range(128) if not 97 <= _CLASS[c] <= 122]] = _GAP
 
 
 class Model(NamedTuple):
-    """Log-likelihood ratio per string, hashed to fixed-size arrays, and the calibration."""
+    """Log-likelihood ratio per string, in a hash table of all strings, and the calibration."""
 
     keys: np.ndarray
     ratios: np.ndarray
@@ -70,8 +69,43 @@ def strings(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return found[kept].astype(np.int64), np.append(0, np.cumsum(np.maximum(ends - first[:-1], 0)))
 
 
-def _slot(found: np.ndarray) -> np.ndarray:
-    return (found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOTS)).astype(np.int64)
+def _home(found: np.ndarray, size: int) -> np.ndarray:
+    """The slot of a table of ``size`` slots, a power of two, where the search for each string begins."""
+    spread = found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (spread >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def hash_table(strings: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and ratios of a table at most half full; strings whose slot is taken move on to the next free one."""
+    size = 1 << max(4, (2 * len(strings)).bit_length())
+    keys, values = np.full(size, -1, dtype=np.int64), np.zeros(size, dtype=np.float32)
+    slot, rest = _home(strings, size), np.arange(len(strings))
+    while len(rest):
+        free = keys[slot] < 0
+        keys[slot[free]] = strings[rest[free]]
+        placed = keys[slot] == strings[rest]
+        values[slot[placed]] = ratios[rest[placed]]
+        slot, rest = (slot[~placed] + 1) % size, rest[~placed]
+    return keys, values
+
+
+def look_up(found: np.ndarray, keys: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ratio of every string, 0 for those not in the table, and which ones are not."""
+    slot = _home(found, len(keys))
+    held = keys[slot]
+    out = np.where(held == found, ratios[slot], np.float32(0))
+    missing = held != found
+    rest = np.flatnonzero(missing & (held >= 0))
+    slot = slot[rest]
+    while len(rest):
+        slot = (slot + 1) % len(keys)
+        held = keys[slot]
+        here = held == found[rest]
+        out[rest[here]] = ratios[slot[here]]
+        missing[rest[here]] = False
+        on = ~here & (held >= 0)
+        slot, rest = slot[on], rest[on]
+    return out, missing
 
 
 def _ratios(training: DataFrame) -> DataFrame:
@@ -131,8 +165,7 @@ def features(texts: pa.Array, keys: np.ndarray, ratios: np.ndarray) -> np.ndarra
     out = []
     for chunk in chunks(texts):
         found, first = strings(chunk)
-        slot = _slot(found)
-        total = np.append(0.0, np.cumsum(np.where(keys[slot] == found, ratios[slot], 0)))
+        total = np.append(0.0, np.cumsum(look_up(found, keys, ratios)[0], dtype=np.float64))
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
             width = min(SPAN, b - a)
             spans = (total[a + width : b + 1] - total[a : b + 1 - width]) / SPAN
@@ -148,23 +181,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     Counts cover every labelled document. Only the calibration from a
     document's features to a probability uses a sample of at most ``sample``.
     """
-    ratios = _ratios(all_labelled(docs, labels, "toxic")).where("abs(ratio) > 0.1")
-    # Of strings that share a slot the more telling one stays, so the table has a fixed size.
-
-    def slots(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_slot(batch.column(0).to_numpy())), *batch.columns], ["slot", "string", "ratio"])
-
-    table = (
-        ratios.mapInArrow(slots, "slot long, string long, ratio double")
-        .groupBy("slot")
-        .agg(F.max_by(F.struct("string", "ratio"), F.struct(F.abs("ratio"), "string")).alias("x"))
-        .select("slot", "x.string", F.col("x.ratio").cast("float").alias("ratio"))
-        .toArrow()
-    )
-    keys, values = np.full(1 << SLOTS, -1, dtype=np.int64), np.zeros(1 << SLOTS, dtype=np.float32)
-    keys[table["slot"].to_numpy()] = table["string"].to_numpy()
-    values[table["slot"].to_numpy()] = table["ratio"].to_numpy()
+    # Every string stays, so the table grows with the number of different strings in the labelled texts.
+    table = _ratios(all_labelled(docs, labels, "toxic")).toArrow()
+    keys, values = hash_table(table["string"].to_numpy(), table["ratio"].to_numpy())
 
     def measure(batches):
         for batch in batches:
