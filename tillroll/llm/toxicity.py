@@ -1,10 +1,11 @@
 """Score texts for toxicity with two Kneser-Ney models, one per class.
 
-The units are strings of five letters (word gaps count as a letter). Each
-class has its own discounted counts, and both back off to one shared
-distribution: how many different letters were seen before the last four. A
-string rare in both classes thus says little, and spellings never seen whole
-still count by their parts.
+Each model gives the chance of a letter after the four before it (word gaps
+count as a letter). Every class has its own discounted counts; what the
+discount frees goes out by one shared distribution, which rests on how many
+different letters were seen before a string and backs off to ever shorter
+strings. A string rare in both classes thus says little, and one never seen
+still counts by how open its context is in each class.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import logistic
 from tillroll.llm.labelled import all_labelled, labelled_sample
-from tillroll.llm.lineage import checkpointed
 from tillroll.llm.text import Chunk, chunks
 
 LETTERS = 5
-DISCOUNT = 4.0
-SPAN = 8  # strings that make up one expression
-WORST = 10  # expressions that decide on a document
+DISCOUNT = 0.95  # taken from every count above 0
+EXPRESSION = 16  # letters of a word that count as one expression; longer words are several
+WORST = (3, 10)  # expressions that decide on a document
 SAMPLE = 8000  # labelled documents that the final calibration is fitted on
+ASIDE = 5  # one in so many labelled documents is left out of the counts, for the calibration
 
 _GAP = 32
 _CLASS = np.arange(256, dtype=np.uint8)
@@ -34,7 +35,7 @@ _CLASS[[c for c in range(128) if not 97 <= _CLASS[c] <= 122]] = _GAP
 
 
 class Model(NamedTuple):
-    """Log-likelihood ratio per string, in a hash table of all strings, and the calibration."""
+    """Log-likelihood ratio per string and per context, in one hash table, and the calibration."""
 
     keys: np.ndarray
     ratios: np.ndarray
@@ -42,31 +43,24 @@ class Model(NamedTuple):
 
 
 def strings(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """All five-letter strings of a chunk's texts as numbers; those of text i lie at first[i]:first[i + 1]."""
-    n = len(chunk.offsets) - 1
-    letters = np.full(len(chunk.data) + 2 * n, _GAP, dtype=np.uint8)
-    sizes = np.diff(chunk.offsets)
-    text = np.repeat(np.arange(n), sizes)
-    letters[np.arange(len(chunk.data)) + 2 * text + 1] = _CLASS[chunk.data]
-    # One gap before and after each text; of several gaps in a row one stays.
-    begins = chunk.offsets[:-1] + 2 * np.arange(n)
+    """Every letter of a chunk's texts with the four before it, as a number; those of text i lie at first[i]:first[i + 1]."""
+    n, before = len(chunk.offsets) - 1, LETTERS - 1
+    letters = np.full(len(chunk.data) + LETTERS * n, _GAP, dtype=np.uint8)
+    text = np.repeat(np.arange(n), np.diff(chunk.offsets))
+    letters[np.arange(len(chunk.data)) + LETTERS * text + before] = _CLASS[chunk.data]
+    # Four gaps before each text, so its first letters count too, and one after; of several gaps in a row one stays.
+    begins = chunk.offsets[:-1] + LETTERS * np.arange(n)
     keep = letters != _GAP
     keep[1:] |= letters[:-1] != _GAP
-    keep[begins] = True
-    after = begins + 1
-    keep[after] &= letters[after] != _GAP
-    letters = letters[keep].astype(np.uint64)
+    keep[begins[:, None] + np.arange(before)] = True
+    letters = letters[keep].astype(np.int64)
     first = np.append(np.cumsum(keep)[begins] - 1, len(letters))
-    found = np.zeros(max(0, len(letters) - LETTERS + 1), dtype=np.uint64)
+    found = np.zeros(max(0, len(letters) - before), dtype=np.int64)
     for k in range(LETTERS):
-        found = (found << np.uint64(8)) | letters[k : k + len(found)]
-    whole = np.minimum(first[1:] - LETTERS + 1, len(found))
-    inside = np.zeros(len(found) + 1, dtype=np.int32)
-    ends = np.maximum(whole, first[:-1])
-    np.add.at(inside, np.minimum(first[:-1], len(found)), 1)
-    np.add.at(inside, np.minimum(ends, len(found)), -1)
-    kept = np.cumsum(inside[:-1]) > 0
-    return found[kept].astype(np.int64), np.append(0, np.cumsum(np.maximum(ends - first[:-1], 0)))
+        found = (found << 8) | letters[k : k + len(found)]
+    inside = np.ones(len(letters), dtype=bool)
+    inside[first[:-1, None] + np.arange(before)] = False  # strings that end in a text's leading gaps
+    return found[inside[before:]], first - before * np.arange(n + 1)
 
 
 def _home(found: np.ndarray, size: int) -> np.ndarray:
@@ -108,8 +102,8 @@ def look_up(found: np.ndarray, keys: np.ndarray, ratios: np.ndarray) -> tuple[np
     return out, missing
 
 
-def _ratios(training: DataFrame) -> DataFrame:
-    """Columns string, ratio: log-likelihood under the toxic model less that under the ordinary one."""
+def _counts(training: DataFrame) -> DataFrame:
+    """Columns string, toxic, ordinary: how often each string occurs in the texts of each class."""
 
     def count(batches):
         held: list[tuple[np.ndarray, ...]] = []
@@ -139,59 +133,88 @@ def _ratios(training: DataFrame) -> DataFrame:
                 )
 
     counts = training.mapInArrow(count, "string long, toxic long, ordinary long")
-    counts = checkpointed(counts.groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    counts = counts.withColumn("tail", F.col("string").bitwiseAND((1 << 8 * (LETTERS - 1)) - 1))
-    shared = counts.groupBy("tail").agg(F.count("*").alias("before"))
-    sums = counts.agg(
-        F.sum("toxic").alias("all_toxic"),
-        F.sum("ordinary").alias("all_ordinary"),
-        F.sum(F.least("toxic", F.lit(DISCOUNT))).alias("cut_toxic"),
-        F.sum(F.least("ordinary", F.lit(DISCOUNT))).alias("cut_ordinary"),
-        F.count("*").alias("kinds"),
-    )
-
-    def likelihood(name: str):
-        own = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
-        # The mass cut from the class's counts goes out by the shared distribution.
-        return (own + F.col(f"cut_{name}") * F.col("before") / F.col("kinds") / 27 + 1e-9) / (F.col(f"all_{name}") + 1e-9)
-
-    # One row of sums; attached as a broadcast of that single row.
-    known = counts.join(shared, "tail").join(F.broadcast(sums))
-    return known.select("string", (F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))).alias("ratio"))
+    return counts.groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def _shared(longer: np.ndarray, letters: int) -> np.ndarray:
+    """Chance of the last letter of each string after the ``letters`` - 1 before it, for both classes.
+
+    ``longer`` holds different strings of ``letters`` + 1; counted is in how many of them a shorter one occurs.
+    """
+    if not letters:
+        return np.full(len(longer), 1 / len(np.unique(_CLASS)))
+    tails, at, before = np.unique(longer & ((1 << 8 * letters) - 1), return_inverse=True, return_counts=True)
+    _, context, kinds = np.unique(tails >> 8, return_inverse=True, return_counts=True)
+    freed = DISCOUNT * kinds[context] * _shared(tails, letters - 1)
+    return ((before - DISCOUNT + freed) / np.bincount(context, before)[context])[at]
+
+
+def log_ratios(strings: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different strings and contexts, and the logarithm of how much likelier the toxic model finds each.
+
+    A context (four letters) stands for all letters never seen after it: both
+    models then fall back on the same distribution, so only their weights for it differ.
+    """
+    shared = _shared(strings, LETTERS - 1)
+    contexts, context = np.unique(strings >> 8, return_inverse=True)
+    of_string, of_context = np.zeros(len(strings)), np.zeros(len(contexts))
+    for counts, sign in ((toxic, 1), (ordinary, -1)):
+        total = np.bincount(context, counts, len(contexts))
+        freed = DISCOUNT * np.bincount(context, counts > 0, len(contexts))
+        back_off = np.where(total > 0, freed / np.maximum(total, 1), 1.0)
+        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context]
+        of_string += sign * np.log(own + back_off[context] * shared)
+        of_context += sign * np.log(back_off)
+    return np.concatenate([strings, contexts]), np.concatenate([of_string, of_context])
+
+
+def letter_ratios(found: np.ndarray, keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The ratio of every string; those never seen take their context's."""
+    out, unseen = look_up(found, keys, ratios)
+    out[unseen] = look_up(found[unseen] >> 8, keys, ratios)[0]
+    return out
 
 
 def features(texts: pa.Array, keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Per text: mean ratio of its most toxic expressions, mean ratio overall, and log length."""
+    """Per text: log-likelihood ratio of its most toxic expressions, few and more, that of a letter, and log length.
+
+    Scaled to about the same spread, so the calibration's penalty treats them alike.
+    """
     out = []
     for chunk in chunks(texts):
         found, first = strings(chunk)
-        total = np.append(0.0, np.cumsum(look_up(found, keys, ratios)[0], dtype=np.float64))
-        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            width = min(SPAN, b - a)
-            spans = (total[a + width : b + 1] - total[a : b + 1 - width]) / SPAN
-            n = min(WORST, len(spans))
-            worst = np.partition(spans, len(spans) - n)[len(spans) - n :].sum() / WORST if width else 0.0
-            out.append((worst, (total[b] - total[a]) / max(1, b - a), np.log1p(b - a) / 10))
-    return np.array(out, dtype=np.float64).reshape(-1, 3)
+        total = np.append(0.0, np.cumsum(letter_ratios(found, keys, ratios), dtype=np.float64))
+        # Every text ends in a gap, so no expression runs on into the next one.
+        place, gap = np.arange(len(found)), found & 255 == _GAP
+        in_word = place - np.maximum.accumulate(np.where(gap, place, -1))
+        ends = np.flatnonzero(gap | (in_word % EXPRESSION == 0)) + 1
+        sums = np.diff(total[np.append(0, ends)])
+        of_text = np.searchsorted(ends, first, side="right")
+        for a, b, low, high in zip(first[:-1].tolist(), first[1:].tolist(), of_text[:-1].tolist(), of_text[1:].tolist()):
+            worst = np.sort(sums[low:high])[::-1]
+            most = [worst[:n].sum() / n / 2 for n in WORST]
+            out.append((*most, 30 * (total[b] - total[a]) / max(1, b - a), np.log1p(b - a) / 10))
+    return np.array(out, dtype=np.float64).reshape(-1, len(WORST) + 2)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on ``labels`` (doc_id, toxic) and their texts in ``docs``.
 
-    Counts cover every labelled document. Only the calibration from a
-    document's features to a probability uses a sample of at most ``sample``.
+    The calibration from a document's features to a probability rests on at
+    most ``sample`` documents left out of the counts; all others are counted.
     """
+    aside = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(ASIDE)) == 0
     # Every string stays, so the table grows with the number of different strings in the labelled texts.
-    table = _ratios(all_labelled(docs, labels, "toxic")).toArrow()
-    keys, values = hash_table(table["string"].to_numpy(), table["ratio"].to_numpy())
+    table = _counts(all_labelled(docs, labels.where(~aside), "toxic")).toArrow()
+    keys, values = hash_table(*log_ratios(*(table[name].to_numpy() for name in ("string", "toxic", "ordinary"))))
 
     def measure(batches):
         for batch in batches:
             found = features(batch.column(0), keys, values)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column(1).cast(pa.int64())], ["a", "b", "c", "label"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), batch.column(1).cast(pa.int64())], ["a", "b", "c", "d", "label"])
 
-    known = labelled_sample(docs, labels, "toxic", sample).mapInArrow(measure, "a double, b double, c double, label long").toPandas()
-    return Model(keys, values, logistic.fit(known[["a", "b", "c"]].to_numpy(), known["label"].to_numpy()))
+    known = labelled_sample(docs, labels.where(aside), "toxic", sample).mapInArrow(measure, "a double, b double, c double, d double, label long").toPandas()
+    return Model(keys, values, logistic.fit(known[["a", "b", "c", "d"]].to_numpy(), known["label"].to_numpy()))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
