@@ -1,8 +1,8 @@
 """Find credentials in texts: fixed patterns, and a conditional random field for what they miss.
 
 The patterns cover assignments, access keys and long hexadecimal strings. The
-random field tags the tokens around digits as begin, inside or outside of a
-secret, from their shape, their neighbours and the text they stand in. It
+random field tags every token of a line as begin, inside or outside of a
+secret, from its shape, its neighbours and the text it stands in. It
 learns from what the patterns mark, and its features do not name them, so it
 also finds secrets of other forms.
 """
@@ -18,20 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import crf
+from tillroll.llm.text import Chunk, chunks
 
 KINDS = ("assign", "access", "hex", "tagged")
-SAMPLE = 3000  # texts with digits that the random field is fitted on
+SAMPLE = 3000  # texts that the random field is fitted on, and as many again that hold a secret
+PLAIN = 16  # of their passages without digits or secrets one in so many is learned from
+PASSAGE = 100  # tokens of a line that are learned from together
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[\w+/.=-]+|[^\w\s]")
-_NAMES = re.compile(r"passw|secret|token|key|credential|auth|bearer|pwd", re.IGNORECASE)
-_RUNS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")
-_REACH = 60  # characters looked at before and after a digit
+_NAMES = (b"passw", b"secret", b"token", b"key", b"credential", b"auth", b"bearer", b"pwd")
+
+# What a byte is in a token: nothing, a token by itself, or part of one as a sign, small letter, capital or digit.
+_GAP, _ALONE, _SIGN, _SMALL, _CAPITAL, _DIGIT = range(6)
+_CLASS = np.full(256, _ALONE, dtype=np.uint8)
+_CLASS[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = _GAP
+_CLASS[[*b"+/.=-_", *range(128, 256)]] = _SIGN
+_CLASS[97:123], _CLASS[65:91], _CLASS[48:58] = _SMALL, _CAPITAL, _DIGIT
+# One bit per letter and digit, to count the different ones of a token; all signs share two.
+_BITS = np.zeros(256, dtype=np.uint64)
+_BITS[_CLASS == _SIGN] = np.uint64(1) << (np.flatnonzero(_CLASS == _SIGN) % 2).astype(np.uint64)
+_BITS[_CLASS > _SIGN] = np.uint64(1) << np.arange(2, 64, dtype=np.uint64)
 
 
 class Span(NamedTuple):
@@ -52,112 +62,141 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def passages(text: str) -> list[list[tuple[int, int]]]:
-    """Token ranges of the passages around digits; each passage is one chain."""
-    found, at = [], 0
-    while digit := _DIGIT.search(text, at):
-        low = text.rfind(" ", at, max(at, digit.start() - _REACH)) + 1 or at
-        high = text.find(" ", digit.end() + _REACH)
-        high = len(text) if high < 0 else high
-        found.append([m.span() for m in _TOKEN.finditer(text, low, high)])
-        at = high
-    return found
-
-
-def _shape(token: str) -> tuple[float, ...]:
-    n = len(token)
-    runs = _RUNS.findall(token)
-    digits = sum(len(r) for r in runs if r[0].isdigit())
-    upper = sum(len(r) for r in runs if r[0].isupper())
-    lower = sum(len(r) for r in runs if r[0].islower())
-    return (
-        float(n >= 6),
-        float(n >= 12),
-        float(n >= 20),
+class Tokens(NamedTuple):
+    """Tokens of a chunk: text, range in it (code points) and features each; line i has those at first[i]:first[i + 1]."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+    features: np.ndarray
+
+
+_N_SHAPE = 13
+N_FEATURES = 3 * _N_SHAPE + 5
+
+
+def tokens(chunk: Chunk) -> Tokens:
+    """Cut every line of a chunk's texts into tokens and describe them."""
+    data, kind = chunk.data, _CLASS[chunk.data]
+    # Quotes, dashes and blanks outside ASCII part tokens as well.
+    for lead, second, size in ((0xC2, None, 2), (0xE2, 0x80, 3), (0xE3, 0x80, 3)):
+        at = np.flatnonzero(data == lead)
+        at = at if second is None else at[data[at + 1] == second]
+        kind[at[:, None] + np.arange(size)] = _GAP
+    inside = np.zeros(len(data) + 1, dtype=bool)
+    inside[:-1] = kind >= _SIGN
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[chunk.offsets] = True
+    joined = np.append(False, inside[:-1]) & inside & ~cut  # a byte that goes on with the token before it
+    starts = np.flatnonzero((kind > _GAP) & ~joined[:-1])
+    ends = np.flatnonzero((kind > _GAP) & ~joined[1:]) + 1
+    text = np.searchsorted(chunk.offsets, starts, side="right") - 1
+    if not len(starts):
+        return Tokens(text, starts, ends, np.zeros(1, np.int64), np.zeros((0, N_FEATURES), np.float32))
+
+    def total(x: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(x, starts, dtype=np.int32)
+
+    n = (ends - starts).astype(np.float32)
+    digits, upper, lower = (total(kind == k) for k in (_DIGIT, _CAPITAL, _SMALL))
+    turns = kind > _SIGN
+    turns[1:] &= (kind[1:] != kind[:-1]) | ~joined[1:-1]
+    different = np.bitwise_count(np.bitwise_or.reduceat(_BITS[data] * (kind > _GAP), starts))
+    sign = np.where(n == 1, data[starts], 0)
+    telling, plain = np.zeros(len(starts), dtype=np.float32), data.tobytes().lower()
+    for name in _NAMES:
+        at, places = plain.find(name), []
+        while at >= 0:
+            places.append(at)
+            at = plain.find(name, at + len(name))
+        telling[np.searchsorted(starts, np.array(places, dtype=np.int64), side="right") - 1] = 1
+    long = n >= 6
+    own = np.zeros((len(starts), _N_SHAPE), dtype=np.float32)
+    shape = (
+        long,
+        n >= 12,
+        n >= 20,
         digits / n,
         upper / n,
         lower / n,
-        float(digits > 0 and upper + lower > 0),
-        min(1.0, 2 * len(runs) / n) if n >= 6 else 0.0,
-        len(set(token)) / n if n >= 6 else 0.0,
-        float("." in token),
-        float(token in "=:"),
-        float(token in "\"'"),
-        float(_NAMES.search(token) is not None),
+        (digits > 0) & (upper + lower > 0),
+        long * np.minimum(1, 2 * total(turns) / n),
+        long * different / n,
+        total(data == 46) > 0,
+        (sign == 61) | (sign == 58),
+        (sign == 34) | (sign == 39),
+        telling,
     )
-
-
-_N_SHAPE = 13
-N_FEATURES = 3 * _N_SHAPE + 4
-
-
-def _features(text: str, chain: list[tuple[int, int]], has_name: bool) -> np.ndarray:
-    own = np.array([_shape(text[a:b]) for a, b in chain]).reshape(-1, _N_SHAPE)
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:], after[:-1] = own[:-1], own[1:]
-    named = np.zeros(len(own))
-    for k in range(1, 5):  # a telling name up to four tokens earlier
-        named[k:] = np.maximum(named[k:], own[:-k, -1])
-    of_text = np.full(len(own), float(has_name))
-    return np.column_stack([own, before, after, named, named * own[:, 6], of_text, np.ones(len(own))])
-
-
-def _chains(text: str) -> tuple[list[tuple[int, int]], list[np.ndarray]]:
-    chains = [c for c in passages(text) if c]
-    has_name = bool(chains) and _NAMES.search(text) is not None
-    return chains, [_features(text, c, has_name) for c in chains]
+    for k, column in enumerate(shape):
+        own[:, k] = column
+    line = text + np.cumsum(data == 10)[starts]
+    new = np.append(True, line[1:] != line[:-1])
+    features = np.zeros((len(starts), N_FEATURES), dtype=np.float32)
+    features[:, :_N_SHAPE] = own
+    features[1:, _N_SHAPE : 2 * _N_SHAPE] = own[:-1] * ~new[1:, None]
+    features[:-1, 2 * _N_SHAPE : 3 * _N_SHAPE] = own[1:] * ~new[1:, None]
+    number, named = np.cumsum(new), features[:, 3 * _N_SHAPE]
+    for k in range(1, 5):  # a telling name up to four tokens earlier in the line
+        named[k:] = np.maximum(named[k:], telling[:-k] * (number[k:] == number[:-k]))
+    features[:, -4] = named * own[:, 6]
+    features[:, -3] = named * long
+    features[:, -2] = np.bincount(text, telling, len(chunk.offsets))[text] > 0
+    features[:, -1] = 1
+    points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    begin = points[chunk.offsets[text]]
+    return Tokens(text, points[starts] - begin, points[ends] - begin, np.append(np.flatnonzero(new), len(starts)), features)
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> crf.Crf:
-    """Fit the random field on at most ``sample`` texts with digits, picked by a hash of the text."""
+    """Fit the random field on at most ``sample`` texts and as many that may hold a secret, picked by a hash of the text.
+
+    Secrets are rare, so a plain sample would have too few to learn from.
+    """
 
     def learn(batches):
         for batch in batches:
-            features, states, sizes = [], [], []
-            for text in batch.column(0).to_pylist():
-                chains, rows = _chains(text or "")
-                marked = pattern_spans(text) if chains else []
-                truth = []
-                for chain in chains:
-                    inside = [next((s for s in marked if a < s.end and b > s.value), None) for a, b in chain]
-                    truth += [0 if s is None else 2 if k and inside[k - 1] == s else 1 for k, s in enumerate(inside)]
-                features.append(np.concatenate(rows).astype(np.float32).tobytes() if rows else None)
-                states.append(truth)
-                sizes.append([len(c) for c in chains])
-            columns = [pa.array(features, pa.binary()), pa.array(states, pa.list_(pa.int32())), pa.array(sizes, pa.list_(pa.int32()))]
-            out = pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["features", "states", "sizes", "place"])
-            yield out.filter(out.column(0).is_valid())
-
-    schema = "features binary, states array<int>, sizes array<int>, place long"
-    texts = docs.select("text", F.xxhash64("text").alias("place")).where("text RLIKE '[0-9]'")
-    table = texts.mapInArrow(learn, schema).orderBy("place").limit(sample).toPandas()
+            texts, rows, states = batch.column(0).to_pylist(), [], []
+            for chunk in chunks(batch.column(0)):
+                found = tokens(chunk)
+                truth = np.zeros(len(found.starts), dtype=np.int32)
+                first = np.searchsorted(found.text, np.arange(len(chunk.offsets)))
+                for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+                    for span in reversed(pattern_spans(texts[chunk.first + k])):
+                        low = a + int(np.searchsorted(found.ends[a:b], span.value, side="right"))
+                        high = a + int(np.searchsorted(found.starts[a:b], span.end, side="left"))
+                        truth[low:high] = 2
+                        truth[low : min(low + 1, high)] = 1
+                cuts = [np.arange(a, b, PASSAGE) for a, b in zip(found.first[:-1], found.first[1:])]
+                cuts = np.concatenate([*cuts, found.first[-1:]]).tolist()
+                for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    if number % PLAIN == 0 or truth[a:b].any() or found.features[a:b, 3].any():
+                        rows.append(found.features[a:b].tobytes())
+                        states.append(truth[a:b])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(states, pa.list_(pa.int32()))], ["features", "states"])
+
+    texts = docs.select("text").where("text <> ''")
+    likely = F.col("text").rlike("|".join([f"(?i:{_ASSIGN.pattern})", _ACCESS.pattern, _HEX.pattern]))
+    some, marked = (x.orderBy(F.xxhash64("text")).limit(sample) for x in (texts, texts.where(likely)))
+    table = some.union(marked).mapInArrow(learn, "features binary, states array<int>").toPandas()
     rows = [np.frombuffer(x, dtype=np.float32).reshape(-1, N_FEATURES) for x in table["features"]]
     states = np.concatenate([np.zeros(0, np.int64), *table["states"]]).astype(np.int64)
-    sizes = np.concatenate([np.zeros(0, np.int64), *table["sizes"]]).astype(np.int64)
     features = np.concatenate([np.zeros((0, N_FEATURES)), *rows])
-    return crf.fit(features, np.append(0, np.cumsum(sizes)), states, 3)
+    return crf.fit(features, np.append(0, np.cumsum([len(x) for x in rows])).astype(np.int64), states, 3)
 
 
 def tagged_spans(texts: list[str], model: crf.Crf) -> list[list[Span]]:
     """What the random field marks in each text."""
-    chains, rows, owner = [], [], []
-    for k, text in enumerate(texts):
-        of_text, features = _chains(text)
-        chains += of_text
-        rows += features
-        owner += [k] * len(of_text)
     out: list[list[Span]] = [[] for _ in texts]
-    if not chains:
-        return out
-    first = np.append(0, np.cumsum([len(c) for c in chains]))
-    states = crf.decode(model, np.concatenate(rows), first)
-    for at in np.flatnonzero(states == 1).tolist():
-        k = int(np.searchsorted(first, at, side="right")) - 1
-        end = at + 1
-        while end < first[k + 1] and states[end] == 2:
-            end += 1
-        start, stop = chains[k][at - first[k]][0], chains[k][end - 1 - first[k]][1]
-        out[owner[k]].append(Span(start, 3, stop, start))
+    for chunk in chunks(pa.array(texts, pa.large_string()), 1 << 20):
+        found = tokens(chunk)
+        states = crf.decode(model, found.features, found.first)
+        for at in np.flatnonzero(states == 1).tolist():
+            end, last = at + 1, found.first[np.searchsorted(found.first, at, side="right")]
+            while end < last and states[end] == 2:
+                end += 1
+            start = int(found.starts[at])
+            out[chunk.first + int(found.text[at])].append(Span(start, 3, int(found.ends[end - 1]), start))
     return out
 
 
