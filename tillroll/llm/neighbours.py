@@ -79,7 +79,12 @@ def leaves(forest: Forest, vectors: np.ndarray) -> np.ndarray:
 
 
 def search(forest: Forest, query: np.ndarray, n: int) -> list[tuple[int, int]]:
-    """The ``n`` most promising leaves (tree, node) over all trees."""
+    """The ``n`` most promising leaves (tree, node) over all trees.
+
+    The query is made as long as the lifted vectors, as a shorter one would be
+    outweighed by the cuts; its length does not change which vectors are nearest.
+    """
+    query = query * (forest.longest / np.linalg.norm(query))
     sides = [normals[:, :-1] @ query - cuts for normals, cuts in zip(forest.normals, forest.cuts)]
     inner, found = (1 << forest.depth) - 1, []
     queue = [(0.0, tree, 0) for tree in range(len(sides))]
