@@ -12,7 +12,7 @@ of a vector's length, whatever the number of vectors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -125,21 +125,29 @@ def fit_list(vectors: DataFrame) -> DataFrame:
     return checkpointed(vectors.select("embedding").mapInArrow(whole, "x array<bigint>").distinct())
 
 
-def _summed(fitted: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``of`` (blocks of vectors to a small array, always of one size) over the fit list."""
+def _added(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for array in arrays:
+        total = array if total is None else total + array
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    def sums(batches):
-        total = None
-        for batch in batches:
-            column = batch.column(0)
-            if len(column):
-                part = of(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
 
-    parts = fitted.mapInArrow(sums, f"cell bigint, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
-    return parts.orderBy("cell").toArrow()["value"].to_numpy()
+def _summed(fitted: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: type) -> np.ndarray:
+    """The sum of ``of`` (blocks of vectors to a small array, always of one size) over the fit list.
+
+    Every task sends one array; a few tasks add these up before the driver adds the rest.
+    """
+
+    def blocks(batches):
+        columns = (batch.column(0) for batch in batches if batch.num_rows)
+        return _added(of(c.flatten().to_numpy(zero_copy_only=False).reshape(len(c), -1)) for c in columns)
+
+    def totals(batches):
+        return _added(np.frombuffer(x.as_py(), kind) for batch in batches for x in batch.column(0))
+
+    parts = fitted.mapInArrow(blocks, "total binary").repartition(16).mapInArrow(totals, "total binary").toArrow()
+    return sum((np.frombuffer(x.as_py(), kind) for x in parts["total"]), np.zeros(0 if not len(parts) else 1, kind))
 
 
 # ---------------------------------------------------------------------------
@@ -162,12 +170,12 @@ class Whitening(NamedTuple):
 
 def fit(fitted: DataFrame, count: int = 4) -> Whitening:
     """The first ``count`` components of a fit list; fewer where the vectors span less."""
-    totals = _summed(fitted, lambda x: np.append(x.sum(axis=0), len(x)), "bigint")
+    totals = _summed(fitted, lambda x: np.append(x.sum(axis=0), len(x)), np.int64)
     if not len(totals):
         return Whitening(0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0), np.zeros(0))
     n, sums = int(totals[-1]), totals[:-1]
     mean, length = sums / n, len(sums)
-    covariance = _summed(fitted, lambda x: (x - mean).T @ (x - mean), "double").reshape(length, length) / n
+    covariance = _summed(fitted, lambda x: (x - mean).T @ (x - mean), np.float64).reshape(length, length) / n
     covariance = (covariance + covariance.T) / 2
     values, vectors = components(covariance, min(count, length))
     real = values > length * _EPS * max(values[0], 0)
@@ -179,13 +187,13 @@ def identity_error(fitted: DataFrame, model: Whitening) -> float:
     size = len(model.variances)
     if not size:
         return 0.0
-    mean = _summed(fitted, lambda x: model.project(x).sum(axis=0), "double") / model.n
+    mean = _summed(fitted, lambda x: model.project(x).sum(axis=0), np.float64) / model.n
 
     def products(x: np.ndarray) -> np.ndarray:
         y = model.project(x) - mean
         return y.T @ y
 
-    covariance = _summed(fitted, products, "double").reshape(size, size) / model.n
+    covariance = _summed(fitted, products, np.float64).reshape(size, size) / model.n
     return float(np.abs(covariance - np.eye(size)).max())
 
 
