@@ -3,13 +3,16 @@
 The patterns cover assignments, access keys and long hexadecimal strings. The
 random field tags every token of a line as begin, inside or outside of a
 secret, from its shape, its neighbours and the text it stands in. It
-learns from what the patterns mark, and its features do not name them, so it
-also finds secrets of other forms.
+learns from what the patterns mark and from invented credentials of other forms
+that are put into the texts it is fitted on.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import crf
+from tillroll.llm.lineage import checkpointed
 from tillroll.llm.text import Chunk, chunks
 
 KINDS = ("assign", "access", "hex", "tagged")
 SAMPLE = 3000  # texts that the random field is fitted on, and as many again that hold a secret
 PLAIN = 16  # of their passages without digits or secrets one in so many is learned from
 PASSAGE = 100  # tokens of a line that are learned from together
+TOKENS = 60_000  # tokens that are learned from, so the fit on the Spark driver takes some 60 MB at most
+PENALTY = 1e-4
+# Invented credentials make secrets look commoner than they are, so the logarithm of how much commoner, up to this,
+# is taken off the score of a secret's first token. Without it one clean text in twenty had a word marked.
+RARITY = 3.0
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -148,41 +157,104 @@ def tokens(chunk: Chunk) -> Tokens:
     return Tokens(text, points[starts] - begin, points[ends] - begin, np.append(np.flatnonzero(new), len(starts)), features)
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE) -> crf.Crf:
+# What credentials are announced by; half of the invented ones have such a name before them.
+_ANNOUNCED = ("pwd", "passwort", "auth key", "Authorization: Bearer", "credential", "login token", "private_key", "client-secret")
+_MIXED = string.ascii_letters + string.digits
+
+
+def _invented(draw: random.Random, words: list[str]) -> tuple[str, str]:
+    """A made-up credential and what stands before it; one in three is a decoy: a name and an ordinary word."""
+    name = draw.choice(_ANNOUNCED) + draw.choice((": ", " = ", " ", ' "', " is "))
+    kind = draw.randrange(6)
+    if kind < 2:
+        return name + draw.choice(words), ""
+    if kind == 2:  # letters only, so a name has to tell
+        return name, "".join(draw.choices(string.ascii_letters, k=draw.randint(9, 30)))
+    value = "".join(draw.choices(_MIXED + ("-_" if kind == 3 else "+/" if kind == 4 else ""), k=draw.randint(16, 48)))
+    if kind == 5:  # the issuer's letters in front
+        value = "".join(draw.choices(string.ascii_lowercase, k=3)) + "_" + value
+    return (name if draw.random() < 0.5 else ""), value
+
+
+def with_invented(text: str) -> tuple[str, list[Span]]:
+    """``text`` with up to eight invented credentials between its words, and where they are; the same for the same text."""
+    gaps = [m.start() for m in re.finditer(" ", text)]
+    if not gaps:
+        return text, []
+    draw, out, spans, end, size = random.Random(text), [], [], 0, 0
+    words = text.split()
+    for at in sorted(draw.sample(gaps, min(8, 1 + len(gaps) // 40))):
+        before, value = _invented(draw, words)
+        size += at - end + 1 + len(before)
+        out += (text[end:at], " ", before, value)
+        if value:
+            spans.append(Span(size, 3, size + len(value), size))
+        size, end = size + len(value), at
+    return "".join([*out, text[end:]]), spans
+
+
+def _sampled(texts: DataFrame, sample: int) -> DataFrame:
+    """The ``sample`` different texts with the smallest hashes; only hashes are put in order."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"])
+
+
+def fit(docs: DataFrame, sample: int = SAMPLE, tokens_learned: int = TOKENS) -> crf.Crf:
     """Fit the random field on at most ``sample`` texts and as many that may hold a secret, picked by a hash of the text.
 
-    Secrets are rare, so a plain sample would have too few to learn from.
+    Secrets are rare, so a plain sample would have too few to learn from. Of
+    the passages found about ``tokens_learned`` tokens are used, also picked by
+    hash, however long the texts are.
     """
 
     def learn(batches):
         for batch in batches:
-            texts, rows, states = batch.column(0).to_pylist(), [], []
-            for chunk in chunks(batch.column(0)):
+            rows, states, real, keys = [], [], [], []
+            given = [with_invented(text) for text in batch.column(0).to_pylist()]
+            hashes = batch.column(1).to_pylist()
+            for chunk in chunks(pa.array([text for text, _ in given], pa.large_string())):
                 found = tokens(chunk)
                 truth = np.zeros(len(found.starts), dtype=np.int32)
+                known = np.zeros(len(found.starts), dtype=np.int32)
                 first = np.searchsorted(found.text, np.arange(len(chunk.offsets)))
                 for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-                    for span in reversed(pattern_spans(texts[chunk.first + k])):
+                    text, invented = given[chunk.first + k]
+                    for span in sorted(pattern_spans(text) + invented, reverse=True):
                         low = a + int(np.searchsorted(found.ends[a:b], span.value, side="right"))
                         high = a + int(np.searchsorted(found.starts[a:b], span.end, side="left"))
                         truth[low:high] = 2
                         truth[low : min(low + 1, high)] = 1
+                        known[low : min(low + 1, high)] = span.kind < 3
                 cuts = [np.arange(a, b, PASSAGE) for a, b in zip(found.first[:-1], found.first[1:])]
                 cuts = np.concatenate([*cuts, found.first[-1:]]).tolist()
                 for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                     if number % PLAIN == 0 or truth[a:b].any() or found.features[a:b, 3].any():
                         rows.append(found.features[a:b].tobytes())
                         states.append(truth[a:b])
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(states, pa.list_(pa.int32()))], ["features", "states"])
+                        real.append(known[a:b].sum())
+                        keys.append(zlib.crc32(b"%d %d" % (hashes[chunk.first + int(found.text[a])], int(found.starts[a]))))
+            columns = [pa.array(rows, pa.binary()), pa.array(states, pa.list_(pa.int32())), pa.array(real, pa.int32()), pa.array(keys, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["features", "states", "real", "key"])
 
     texts = docs.select("text").where("text <> ''")
     likely = F.col("text").rlike("|".join([f"(?i:{_ASSIGN.pattern})", _ACCESS.pattern, _HEX.pattern]))
-    some, marked = (x.orderBy(F.xxhash64("text")).limit(sample) for x in (texts, texts.where(likely)))
-    table = some.union(marked).mapInArrow(learn, "features binary, states array<int>").toPandas()
-    rows = [np.frombuffer(x, dtype=np.float32).reshape(-1, N_FEATURES) for x in table["features"]]
-    states = np.concatenate([np.zeros(0, np.int64), *table["states"]]).astype(np.int64)
-    features = np.concatenate([np.zeros((0, N_FEATURES)), *rows])
-    return crf.fit(features, np.append(0, np.cumsum([len(x) for x in rows])).astype(np.int64), states, 3)
+    both = _sampled(texts, sample).union(_sampled(texts.where(likely), sample))
+    passages = checkpointed(both.mapInArrow(learn, "features binary, states array<int>, real int, key bigint"))
+    total = passages.agg(F.sum(F.size("states"))).first()[0] or 0
+    share = min(1.0, tokens_learned / max(1, total))
+    table = passages.where(F.col("key") <= int(share * 2**32)).orderBy("key", "features").toArrow()
+    lengths = table["states"].combine_chunks().value_lengths().to_numpy() if len(table) else np.zeros(0, np.int64)
+    states = np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy() for x in table["states"])])
+    features = np.empty((len(states), N_FEATURES))
+    first = np.append(0, np.cumsum(lengths)).astype(np.int64)
+    for k, packed in enumerate(table["features"]):
+        features[first[k] : first[k + 1]] = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, N_FEATURES)
+    real = max(1, int(table["real"].to_numpy().sum()))
+    del table
+    model = crf.fit(features, first, states, 3, penalty=PENALTY)
+    model.emit[-1, 1] -= min(RARITY, np.log(max(1, (states == 1).sum() / real)))
+    return model
 
 
 def tagged_spans(texts: list[str], model: crf.Crf) -> list[list[Span]]:
