@@ -175,9 +175,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = TR
     keys = ["tree", "leaf", "block"]
     schema = "query_id long, ids array<long>, scores array<double>"
     found = routed.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(rank, schema)
-    # Few candidates per query: k from each leaf. The same vector comes from several trees.
-    pairs = F.expr("transform(arrays_zip(ids, scores), x -> struct(-x.scores AS s, x.ids AS vec_id, x.scores AS score))")
-    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k)
-    return found.groupBy("query_id").agg(best.alias("found")).select("query_id", F.posexplode("found").alias("at", "x")).selectExpr(
-        "query_id", "CAST(at + 1 AS int) AS rank", "x.vec_id AS vec_id", "x.score AS score"
-    )
+
+    def merge(lists: pd.DataFrame) -> pd.DataFrame:
+        # k candidates from each leaf; the same vector comes from several trees.
+        ids, first = np.unique(np.concatenate(lists["ids"].to_numpy()), return_index=True)
+        scores = np.concatenate(lists["scores"].to_numpy())[first]
+        best = np.lexsort((ids, -scores))[:k]
+        ranks = np.arange(1, len(best) + 1, dtype=np.int32)
+        return pd.DataFrame({"query_id": lists["query_id"].iloc[0], "rank": ranks, "vec_id": ids[best], "score": scores[best]})
+
+    return found.groupBy("query_id").applyInPandas(merge, result)
