@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics, approx, generate, identity, model, quality, transforms
-from tillroll.plans import analytics_run, ingest, report, uploads_append
+from tillroll.operators import analytics, approx, generate, identity, model, quality, recommend, transforms
+from tillroll.plans import analytics_run, ingest, report, sales_mart as mart, uploads_append, workflow
 from tillroll.session import checkpoint_root, new_work_dir
 from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import Warehouse, read_table, table_exists
@@ -474,3 +474,34 @@ def payment_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers scored on recency, frequency and spend, with a segment name."""
     return analytics.rfm_segments(_t(spark, source_dir, schemas.ORDERS))
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products for each buyer that go with what they bought."""
+    return recommend.recommend_products(
+        _t(spark, source_dir, schemas.PRODUCTS),
+        _t(spark, source_dir, schemas.ORDERS),
+        _t(spark, source_dir, schemas.ORDER_ITEMS),
+    )
+
+
+# ---------------------------------------------------------------------------
+# The sales mart and the whole workflow
+# ---------------------------------------------------------------------------
+
+
+def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per order line, stored by month and read back."""
+    path = new_work_dir(spark, "sales-mart")
+    mart.write_sales_mart(mart.sales_mart(_shop(spark, source_dir)), path)
+    return mart.read_sales_mart(spark, path)
+
+
+def shop_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generate a data set as large as the given one, load its CSV files and analyze the loaded tables."""
+    users, products, orders = (
+        _distinct_count(_t(spark, source_dir, name), schemas.PRIMARY_KEYS[name])
+        for name in (schemas.USERS, schemas.PRODUCTS, schemas.ORDERS)
+    )
+    run = new_work_dir(spark, "workflow")
+    return workflow.run_workflow(spark, f"{run}/csv", f"{run}/warehouse", users, products, orders)
