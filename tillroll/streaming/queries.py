@@ -137,6 +137,48 @@ def hourly_orders_stream(orders: DataFrame, allowance: str = "2 hours") -> DataF
     )
 
 
+# ---------------------------------------------------------------------------
+# Orders without a payment in time: two streams, one state per order
+# ---------------------------------------------------------------------------
+
+
+def order_payments_stream(orders: DataFrame, payments: DataFrame, minutes: int = 240) -> DataFrame:
+    """Whether each order was paid within ``minutes``, judged anew whenever an order or payment arrives.
+
+    Either may come first and however late: the state of an order is its own
+    data and the times of its payments, and is never dropped. Both streams
+    meet in one aggregate, so a repeated row changes nothing. Returns order_id,
+    user_id, order_date, total_amount, paid, and late_payment_date, the first
+    payment after the time allowed; order_date is null until the order arrives.
+    """
+    order = F.struct("order_date", "user_id", "total_amount")
+    events = orders.select("order_id", order.alias("placed"), F.lit(None).cast("timestamp_ntz").alias("payment_date"))
+    events = events.unionByName(payments.select("order_id", "payment_date"), allowMissingColumns=True)
+    known = events.groupBy("order_id").agg(F.max("placed").alias("placed"), F.collect_set("payment_date").alias("dates"))
+    deadline = F.timestamp_add("MINUTE", F.lit(minutes), F.col("placed.order_date"))
+    return known.select(
+        "order_id",
+        "placed.user_id",
+        "placed.order_date",
+        "placed.total_amount",
+        F.exists("dates", lambda d: (d >= F.col("placed.order_date")) & (d <= deadline)).alias("paid"),
+        F.array_min(F.filter("dates", lambda d: d > deadline)).alias("late_payment_date"),
+    )
+
+
+def unpaid_orders(table: DataFrame, as_of=None, minutes: int = 240) -> DataFrame:
+    """The orders of a stored ``order_payments_stream`` that no payment followed in time.
+
+    While the streams run, ``as_of`` (a time, such as the newest one seen)
+    leaves out orders that can still be paid in time. Without it both streams
+    are taken as ended.
+    """
+    unpaid = table.where("order_date IS NOT NULL AND NOT paid")
+    if as_of is not None:
+        unpaid = unpaid.where(F.timestamp_add("MINUTE", F.lit(minutes), F.col("order_date")) < F.lit(as_of).cast("timestamp_ntz"))
+    return unpaid.select("order_id", "user_id", "order_date", "total_amount", "late_payment_date")
+
+
 # ---------------------------------------------------------------------------
 # Upload append as a stream
 # ---------------------------------------------------------------------------
