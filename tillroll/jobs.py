@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import analytics, approx, generate, identity, model, quality, recommend, transforms
+from tillroll.operators import accounts, analytics, approx, generate, identity, model, quality, recommend, transforms
 from tillroll.plans import analytics_run, ingest, report, sales_mart as mart, uploads_append, workflow
 from tillroll.session import checkpoint_root, new_work_dir
 from tillroll.sources import csv_files, uploads
@@ -485,6 +485,16 @@ def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def merge_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per person; the reassigned orders and the account map are written beside it."""
+    users, orders = _t(spark, source_dir, schemas.USERS), _t(spark, source_dir, schemas.ORDERS)
+    out = new_work_dir(spark, "merged-accounts")
+    accounts.person_ids(users).write.parquet(f"{out}/persons")
+    persons = spark.read.parquet(f"{out}/persons")
+    accounts.reassign_orders(orders, persons).write.parquet(f"{out}/orders")
+    return accounts.merge_accounts(users, orders, persons)
+
+
 # ---------------------------------------------------------------------------
 # The sales mart and the whole workflow
 # ---------------------------------------------------------------------------
