@@ -44,3 +44,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     text = plan_text(jobs.top_users_by_country(spark, small_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_back_filled_totals_shuffle_each_table_once(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.backfill_order_totals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

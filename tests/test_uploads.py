@@ -135,3 +135,9 @@ def test_tokenizer_agrees_with_plain_reading_on_random_records(spark):
     }
     for i, record in enumerate(records):
         assert got[i] == ref.tokenize(record), record
+
+
+def test_rounds_leave_out_keys_of_a_single_file(spark):
+    rows = [(1, "orders", "order_id", "7"), (2, "orders", "order_id", "7"), (2, "orders", "order_id", "8"), (3, "users", "user_id", "7")]
+    keys = spark.createDataFrame(rows, "file_id bigint, target string, kind string, value string")
+    assert sorted(tuple(r) for r in uploads_append.contested_keys(keys).collect()) == rows[:2]

@@ -128,6 +128,12 @@ def standalone_failures(
     return _union([record_problems, unknown_target, repeated_inside, collides_with_stored]).distinct()
 
 
+def contested_keys(file_keys: DataFrame) -> DataFrame:
+    """The rows of ``file_keys`` (one per file and key) whose key more than one file holds."""
+    shared = file_keys.groupBy("target", "kind", "value").agg(F.count("*").alias("_files")).where("_files > 1")
+    return file_keys.join(shared, ["target", "kind", "value"], "left_semi").select(*file_keys.columns)
+
+
 def resolve_outcomes(
     spark: SparkSession,
     files: DataFrame,
@@ -138,6 +144,8 @@ def resolve_outcomes(
     """(file_id, status) with every file loaded or rejected.
 
     Each round decides at least the earliest undecided file, so the rounds end.
+    Rounds only read keys that several files hold and parents that some file
+    needs; the others are looked at once, before the first round.
 
     Keys here are de-duplicated per file, so repeats inside a file were
     already judged by the stand-alone checks.
@@ -156,8 +164,14 @@ def resolve_outcomes(
             for t in PARENT_TARGET.values()
         ],
     )
-    provided = file_keys.where(parent_kinds).select("file_id", F.col("target").alias("parent"), "value")
     file_needs = needs.distinct().checkpoint(eager=True)
+    provided = (
+        file_keys.where(parent_kinds)
+        .select("file_id", F.col("target").alias("parent"), "value")
+        .join(file_needs, ["parent", "value"], "left_semi")
+        .checkpoint(eager=True)
+    )
+    contested = contested_keys(file_keys).checkpoint(eager=True)
 
     started = time.monotonic()
     for round_no in count():
@@ -167,12 +181,12 @@ def resolve_outcomes(
         loaded_id = F.when(F.col("status") == LOADED, F.col("file_id"))
         active_id = F.when(F.col("status") != REJECTED, F.col("file_id"))
         per_key = (
-            file_keys.join(status, "file_id")
+            contested.join(status, "file_id")
             .groupBy("target", "kind", "value")
             .agg(F.min(loaded_id).alias("_first_loaded"), F.min(active_id).alias("_first_active"))
         )
         conflicts = (
-            file_keys.join(per_key, ["target", "kind", "value"])
+            contested.join(per_key, ["target", "kind", "value"])
             .groupBy("file_id")
             .agg(
                 F.max(F.coalesce(F.col("_first_loaded") < F.col("file_id"), F.lit(False))).alias("_blocked"),
