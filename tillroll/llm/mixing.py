@@ -132,6 +132,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS) -
 
 def mixed_documents(docs: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with the columns of ``docs``."""
-    chosen = mix_sources(docs, seed, max_epochs).where("taken > 0")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    chosen = mix_sources(docs.select("doc_id", "source", "text", whole), seed, max_epochs).where("taken > 0")
     copies = F.explode(F.array_repeat(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))
-    return chosen.withColumn("copy", copies).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return chosen.select("row", copies.alias("copy")).select("row.*")
