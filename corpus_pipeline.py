@@ -17,18 +17,26 @@ from tillroll.llm import jaccard, mixing, pieces, rules, secrets
 from tillroll.session import new_work_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id and text, and the whole row beside them, so that no column of ``docs`` meets one that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return rules.ledger(docs).where(rules.passes("v2")).select(*docs.columns)
+    return rules.ledger(_packed(docs)).where(rules.passes("v2")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near copies, once; rows without doc_id stay."""
+    """The document with the smallest doc_id of every group of near copies.
+
+    Rows that share a doc_id and text count once; rows without doc_id stay.
+    """
     groups = jaccard.near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("copy", F.row_number().over(once)).where("copy = 1")
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    once = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text")
+    kept = _packed(docs).join(first, "doc_id", "left_semi").withColumn("place", F.row_number().over(once)).where("place = 1")
+    return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
