@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.operators import accounts, analytics, approx, generate, identity, model, quality, recommend, transforms
-from tillroll.plans import analytics_run, ingest, report, sales_mart as mart, uploads_append, workflow
+from tillroll.plans import analytics_run, ingest, mart_update, report, sales_mart as mart, uploads_append, workflow
 from tillroll.session import checkpoint_root, new_work_dir
 from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import Warehouse, read_table, table_exists
@@ -507,6 +507,15 @@ def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.read_sales_mart(spark, path)
 
 
+def update_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the exported tables and their mart, then add the uploaded records to both; one row per month."""
+    run = new_work_dir(spark, "mart-update")
+    warehouse, stored = Warehouse(spark, f"{run}/warehouse"), mart_update.StoredMart(spark, f"{run}/mart")
+    warehouse.refresh(_shop(spark, source_dir))
+    stored.replace(mart.sales_mart(warehouse.read_all()))
+    return mart_update.update_sales_mart(spark, _uploads(spark, source_dir), warehouse, stored, f"{run}/refused", "uploads")
+
+
 def shop_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generate a data set as large as the given one, load its CSV files and analyze the loaded tables."""
     users, products, orders = (
