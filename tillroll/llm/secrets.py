@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import crf
 from tillroll.llm.lineage import checkpointed
-from tillroll.llm.text import Chunk, chunks
+from tillroll.llm.text import Chunk, chunks, sampled
 
 KINDS = ("assign", "access", "hex", "tagged")
 SAMPLE = 3000  # texts that the random field is fitted on, and as many again that hold a secret
@@ -193,13 +193,6 @@ def with_invented(text: str) -> tuple[str, list[Span]]:
     return "".join([*out, text[end:]]), spans
 
 
-def _sampled(texts: DataFrame, sample: int) -> DataFrame:
-    """The ``sample`` different texts with the smallest hashes; only hashes are put in order."""
-    hashed = texts.withColumn("hash", F.xxhash64("text"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
-    return hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"])
-
-
 def fit(docs: DataFrame, sample: int = SAMPLE, tokens_learned: int = TOKENS) -> crf.Crf:
     """Fit the random field on at most ``sample`` texts and as many that may hold a secret, picked by a hash of the text.
 
@@ -239,7 +232,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE, tokens_learned: int = TOKENS) ->
 
     texts = docs.select("text").where("text <> ''")
     likely = F.col("text").rlike("|".join([f"(?i:{_ASSIGN.pattern})", _ACCESS.pattern, _HEX.pattern]))
-    both = _sampled(texts, sample).union(_sampled(texts.where(likely), sample))
+    both = sampled(texts, sample).union(sampled(texts.where(likely), sample))
     passages = checkpointed(both.mapInArrow(learn, "features binary, states array<int>, real int, key bigint"))
     total = passages.agg(F.sum(F.size("states"))).first()[0] or 0
     share = min(1.0, tokens_learned / max(1, total))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,3 +112,10 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 def word_array(text: Column) -> Column:
     """The words of a text column as an array; null gives an empty one."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def sampled(texts: DataFrame, sample: int) -> DataFrame:
+    """The ``sample`` different texts with the smallest hashes; only hashes are put in order."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"])
