@@ -44,12 +44,6 @@ def word_lists(texts: pa.Array) -> Iterator[np.ndarray]:
             yield found.hashes[found.first[k] : found.first[k + 1]]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    for found in word_lists(texts):
-        yield np.unique(windows(found, width))
-
-
 def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -76,6 +70,15 @@ def _word_levels(docs: DataFrame) -> np.ndarray:
     return levels
 
 
+def in_order(words_found: np.ndarray, width: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct shingles in the global order, and how frequent the words of each are together."""
+    shingles, at = np.unique(windows(words_found, width), return_index=True)
+    total = np.append(0, np.cumsum(levels[_counter(words_found)].astype(np.int64)))
+    frequency = total[np.minimum(at + width, len(words_found))] - total[at]
+    order = np.lexsort((shingles, frequency))
+    return shingles[order], frequency[order]
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """About one bit per shingle: whether an odd number of them falls on it.
 
@@ -116,15 +119,12 @@ def _index(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> Dat
         for batch in batches:
             sizes, digests, sketches, prefixes = [], [], [], []
             for found in word_lists(batch.column(1)):
-                shingles, at = np.unique(windows(found, width), return_index=True)
-                n, common = len(shingles), levels[_counter(found)].astype(np.int64)
-                total = np.append(0, np.cumsum(common))
-                frequency = total[np.minimum(at + width, len(found))] - total[at]
-                order = np.lexsort((shingles, frequency))
+                ordered, _ = in_order(found, width, levels)
+                shingles, n = np.sort(ordered), len(ordered)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None)
                 sketches.append(parity_sketch(shingles) if n else None)
-                prefixes.append(shingles[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64))
+                prefixes.append(ordered[: n - (percent * n + 99) // 100 + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -141,11 +141,12 @@ def _index(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> Dat
     )
 
 
-def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of its component, where linked sets reach the similarity.
+def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A matrix that tells which sets reach the similarity; a set reaches it with itself.
 
-    The fragments of the order each give a matrix of partial overlaps; their
-    sum is the overlap of every pair.
+    Shingles are numbers that rise in the global order. Each fragment of the
+    order gives a matrix of partial overlaps; their sum is the overlap of
+    every pair.
     """
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -164,6 +165,13 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has[local, token[a:b] - low] = 1
         overlap[np.ix_(rows, rows)] += has @ has.T
     linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
+    np.fill_diagonal(linked, True)
+    return linked
+
+
+def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set of its component, where linked sets reach the similarity."""
+    linked = linked_pairs(sets, percent)
     root = np.full(len(sets), -1)
     for k in range(len(sets)):
         if root[k] < 0:
@@ -175,7 +183,7 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Component of near duplicates of every document of ``docs`` (reads doc_id and text).
 
     Documents link when 100 * intersection >= percent * union of their sets of
@@ -185,29 +193,49 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     (null, empty, blank) have no shingles and no links. Rows that share a
     doc_id are one node of the graph; a row without doc_id links with nothing
     and gets a null component. Shingles are compared by hashes: 64 bits to
-    find equal sets and partners, 40 bits for the overlap of a pair.
+    find equal sets and partners, 40 bits and the place in the order for the
+    overlap of a pair. ``count_links`` adds n_links, the number of other
+    documents that a document links with itself.
     """
-    index = checkpointed(_index(docs, width, percent, _word_levels(docs)))
+    levels = _word_levels(docs)
+    index = checkpointed(_index(docs, width, percent, levels))
     # Equal sets need no comparison: the smallest doc_id stands for all of them.
     classes = index.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     heads = index.join(classes.where("class_id IS NOT NULL"), "digest").where("doc_id = class_id").select("doc_id", "n", "prefix")
     members = checkpointed(_likely(_groups(heads, percent), index, percent))
-    links = _links(docs, members, width, percent)
+    links = _links(_contents(docs, members, width, levels), members, percent)
     copies = index.join(classes, "digest").where("doc_id <> class_id").selectExpr("doc_id AS a", "class_id AS b")
     found = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
-    return index.select("doc_id", "n").join(found, "doc_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
-
-
-def _pack(shingles: np.ndarray) -> bytes:
-    """The upper five bytes of each hash: enough to tell the shingles of a few documents apart."""
-    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    columns = ["doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")]
+    if not count_links:
+        return index.select("doc_id", "n").join(found, "doc_id", "left").select(*columns)
+
+    found = checkpointed(found)
+    nodes = index.where("digest IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "digest").distinct()
+    classes = checkpointed(nodes.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
+    # All links lie within components, and there every pair of different sets is met once.
+    heads = members.select("doc_id", "n").distinct().join(found, "doc_id").selectExpr("component AS leader", "doc_id", "n")
+    heads = checkpointed(heads.join(heads.groupBy("leader").count().where("count > 1"), "leader").drop("count"))
+    weights = classes.selectExpr("class_id AS doc_id", "copies")
+    others = _count_links(_contents(docs, heads, width, levels).join(weights, "doc_id"), heads, percent)
+    own = classes.join(others.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
+    own = own.select("digest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    rows = index.select("doc_id", "n", "digest").join(found, "doc_id", "left").join(own, "digest", "left")
+    n_links = F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("links", F.lit(0))).cast("bigint")
+    return rows.select(*columns, n_links.alias("n_links"))
+
+
+def _pack(shingles: np.ndarray, frequency: np.ndarray) -> bytes:
+    """A byte for the place in the global order and the upper five bytes of the hash: enough for the shingles of a few documents."""
+    packed = np.empty((len(shingles), 6), dtype=np.uint8)
+    packed[:, 0] = np.minimum(frequency, 255)
+    packed[:, 1:] = shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    return packed.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
-    wide[:, 3:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
+    wide[:, 2:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
@@ -252,7 +280,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         .withColumn("own", own)
         .withColumn("other", other)
         .where("own <> other OR parts = 1")
-        .selectExpr("leader", "doc_id", "least(own, other) AS low", "greatest(own, other) AS high")
+        .selectExpr("leader", "doc_id", "own", "least(own, other) AS low", "greatest(own, other) AS high")
     )
 
 
@@ -272,18 +300,22 @@ def _likely(members: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges a, b that connect what the groups of ``members`` (leader, doc_id, n) hold of each component."""
+def _contents(docs: DataFrame, members: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
+    """doc_id and packed shingles of the documents in ``members``, and of a few others."""
     bits = key_filter(members.select("doc_id"))
 
     def sets(batches):
         for batch in batches:
             batch = batch.filter(pa.array(passes(bits, batch.column(0).to_numpy())))
-            packed = [_pack(s) for s in shingle_sets(batch.column(1), width)]
+            packed = [_pack(*in_order(found, width, levels)) for found in word_lists(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 
     texts = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
-    contents = texts.mapInArrow(sets, "doc_id long, shingles binary")
+    return texts.mapInArrow(sets, "doc_id long, shingles binary")
+
+
+def _links(contents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Edges a, b that connect what the groups of ``members`` (leader, doc_id, n) hold of each component."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", ignore_index=True)
@@ -293,7 +325,27 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
         return out[out["a"] != out["b"]]
 
     return (
-        _blocks(members).join(contents, "doc_id")
+        _blocks(members)
+        .drop("own")
+        .join(contents, "doc_id")
         .groupBy("leader", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
+
+
+def _count_links(contents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """doc_id and how many copies the other members of its group that it links with have."""
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["doc_id", "shingles"]).drop_duplicates("doc_id")
+        linked = linked_pairs([_unpack(x) for x in group["shingles"]], percent)
+        np.fill_diagonal(linked, False)
+        own, low, high = group["own"].to_numpy(), group["low"].iloc[0], group["high"].iloc[0]
+        # Two members of one part meet in every block of that part; only its first block counts them.
+        for part, first in ((low, low == 0 and high <= 1), (high, low == 0)):
+            if not first:
+                linked[np.ix_(own == part, own == part)] = False
+        return pd.DataFrame({"doc_id": group["doc_id"], "links": linked @ group["copies"].to_numpy()})
+
+    blocks = _blocks(members).join(contents, "doc_id").groupBy("leader", "low", "high")
+    return blocks.applyInPandas(count, "doc_id long, links long").groupBy("doc_id").agg(F.sum("links").alias("links"))
