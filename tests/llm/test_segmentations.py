@@ -47,3 +47,17 @@ def test_long_words_have_all_their_scores(spark, vocabulary):
         assert rows[k] == pytest.approx(want) and len(want) == 3
     assert len(rows[2]) == 3
     assert time.monotonic() - begun < 60
+
+
+def test_every_segmentation_comes_with_its_pieces(spark, vocabulary):
+    # Made-up texts: equal words, one word with two ways that cost the same, a line break, and more than 64 words.
+    texts = ["the housing the", "aaaaaaaa", "élan\nvital  x", "one more house " * 30, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score_of = {k: score for k, score in vocabulary.pieces.values()}
+    for row in pieces.encode(docs, vocabulary).collect():
+        text = texts[row["doc_id"]]
+        ways = [row["ids"], *row["others"]] if text else row["others"]
+        assert len({tuple(way) for way in ways}) == len(ways) == (3 if text else 0)
+        for way, score in zip(ways, row["scores"]):
+            assert b"".join(vocabulary.as_bytes[k] for k in way).decode() == f" {text}"
+            assert sum(score_of.get(k, pieces._BYTE_SCORE) for k in way) == pytest.approx(score)
