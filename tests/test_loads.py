@@ -132,3 +132,15 @@ def test_unmarked_and_superseded_batches_are_not_read(spark):
     warehouse.append(schemas.ORDERS, extra, "retry")
     assert warehouse.read(schemas.ORDERS).count() == 7
     assert warehouse.read(schemas.ORDERS, exclude_batch="retry").count() == 6
+
+
+def test_checks_leave_the_rows_where_they_are(spark):
+    # Made-up users without a repeated email: the set to join is empty, however large the table looks.
+    users = spark.range(20_000).selectExpr("id AS user_id", "'a' AS first_name", "'b' AS last_name", "concat('u', id) AS email")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        flagged = ingest.flag_rows(schemas.USERS, users, {}, {"email": ingest._repeated_values(users, "email")})
+        assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -2,16 +2,17 @@
 
 * ``rebuild_tables`` - full refresh with typed copies, no checks.
 * ``ingest_dataset`` - full reload under the declared constraints, all or
-  nothing: every table is validated before any is written, and a failed
-  load leaves the previous tables in use.
+  nothing: the tables are stored once, checked as stored, and become current
+  only if all rows pass; a failed load leaves the previous tables in use.
 * ``ingest_quarantine`` - keeps the rows that pass, parents first, and puts
   every other row in a quarantine table with all its reasons.
 * ``cascade_delete`` - deletes orders with their lines unless a payment
   still refers to them.
 
-Row-level checks are joins against small sets (duplicate keys, duplicate
-unique values, parent keys); Spark broadcasts a set when its measured size is
-small and shuffles it otherwise.
+Row-level checks are joins against sets of offending values (duplicate keys,
+duplicate unique values, references without a parent). A set is computed from
+its own column and kept, so Spark knows its size: a small one is broadcast and
+the rows stay where they are; a large one is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -86,6 +87,13 @@ def _keys_held_by_different_rows(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _measured(values: DataFrame) -> DataFrame:
+    """Keep a set of values where it was computed, so that joins are planned by its real size."""
+    kept = values.persist()
+    kept.count()
+    return kept
+
+
 def flag_rows(
     table: str,
     df: DataFrame,
@@ -100,8 +108,9 @@ def flag_rows(
     """
     tagged = df
     flags = _flag_not_null(table)
-    for column, bad in key_sets.items():
+    for column, values in key_sets.items():
         marker = f"_hit_{column}"
+        bad = _measured(values)
         tagged = tagged.join(
             bad.withColumn(marker, F.lit(True)), tagged[column] == bad[f"_dup_{column}"], "left"
         ).drop(f"_dup_{column}")
@@ -110,15 +119,12 @@ def flag_rows(
     for fk in schemas.FOREIGN_KEYS:
         if fk.child != table:
             continue
-        marker = f"_parent_{fk.column}"
-        keys = (
-            parents[fk.parent]
-            .select(F.col(fk.parent_key).alias(marker))
-            .where(F.col(marker).isNotNull())
-            .distinct()
-        )
-        tagged = tagged.join(keys, tagged[fk.column] == keys[marker], "left")
-        flags.append((f"missing_{fk.parent}", F.col(fk.column).isNotNull() & F.col(marker).isNull()))
+        marker = f"_stray_{fk.column}"
+        references = df.select(F.col(fk.column).alias(marker)).where(F.col(marker).isNotNull()).distinct()
+        keys = parents[fk.parent].select(F.col(fk.parent_key).alias(marker))
+        stray = _measured(references.join(keys, marker, "left_anti"))
+        tagged = tagged.join(stray, tagged[fk.column] == stray[marker], "left")
+        flags.append((f"missing_{fk.parent}", F.col(marker).isNotNull()))
     reasons = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]), lambda x: x.isNotNull()
     )
@@ -147,34 +153,34 @@ def validate_for_reload(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def ingest_dataset(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str) -> DataFrame:
-    """Validate all five tables, then store them all or none of them.
+    """Store all five tables and make them current if every row passes, or none of them.
 
-    Returns (table_name, source_rows, violating_rows, loaded_rows). Loaded
-    counts are read back from the stored tables and compared with the
-    source counts; a mismatch raises.
+    The source is read to store it and to count it. Returns (table_name, source_rows, violating_rows,
+    loaded_rows). Loaded counts are read back from the stored tables and
+    compared with the source counts; a mismatch raises.
     """
-    typed = {name: conform(tables[name], name) for name in schemas.TABLES}
-    flagged = validate_for_reload(typed)
+    warehouse = Warehouse(spark, warehouse_root)
+    snap = warehouse.begin()
+    stored = {name: warehouse.store(snap, name, tables[name]) for name in schemas.TABLES}
+    source_rows = {name: tables[name].count() for name in schemas.TABLES}
     summary_frames = [
         df.agg(
-            F.count("*").alias("source_rows"),
+            F.count("*").alias("stored_rows"),
             F.count_if(F.size("_reasons") > 0).alias("violating_rows"),
-        ).select(F.lit(name).alias("table_name"), "source_rows", "violating_rows")
-        for name, df in flagged.items()
+        ).select(F.lit(name).alias("table_name"), "stored_rows", "violating_rows")
+        for name, df in validate_for_reload(stored).items()
     ]
     summary = {r["table_name"]: r for r in reduce(lambda a, b: a.unionByName(b), summary_frames).collect()}
+    mismatched = [t for t in schemas.TABLES if summary[t]["stored_rows"] != source_rows[t]]
+    if mismatched:
+        raise RuntimeError(f"stored row counts differ from the source for {mismatched}")
     valid = all(r["violating_rows"] == 0 for r in summary.values())
-    loaded = {name: 0 for name in schemas.TABLES}
     if valid:
-        warehouse = Warehouse(spark, warehouse_root)
-        warehouse.refresh(typed)
+        warehouse.commit(snap)
         warehouse.register_views()
-        loaded = {r["table_name"]: r["row_count"] for r in stored_counts(spark, warehouse).collect()}
-        mismatched = [t for t in schemas.TABLES if loaded[t] != summary[t]["source_rows"]]
-        if mismatched:
-            raise RuntimeError(f"stored row counts differ from the source for {mismatched}")
+    loaded = {t: summary[t]["stored_rows"] if valid else 0 for t in schemas.TABLES}
     rows = [
-        (t, summary[t]["source_rows"], summary[t]["violating_rows"], loaded[t]) for t in schemas.TABLES
+        (t, source_rows[t], summary[t]["violating_rows"], loaded[t]) for t in schemas.TABLES
     ]
     return spark.createDataFrame(
         rows, "table_name string, source_rows bigint, violating_rows bigint, loaded_rows bigint"
