@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.common import unique_rows
+from tillroll.operators.common import unique_rows_by
+from tillroll.session import new_work_dir
 from tillroll.sources.tables import Warehouse, conform
 
 
@@ -75,18 +76,6 @@ def _repeated_values(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _keys_held_by_different_rows(df: DataFrame, key: str) -> DataFrame:
-    """Key values shared by two or more different (not exactly equal) rows."""
-    return (
-        unique_rows(df)
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(F.col(key).alias(f"_dup_{key}"))
-    )
-
-
 def _measured(values: DataFrame) -> DataFrame:
     """Keep a set of values where it was computed, so that joins are planned by its real size."""
     kept = values.persist()
@@ -196,58 +185,47 @@ def ingest_quarantine(spark: SparkSession, tables: dict[str, DataFrame], warehou
     """Store the rows that pass the constraints and quarantine the others.
 
     Exact repeats collapse first. Tables are checked parents first, and a
-    reference must point at a loaded parent row. Each table's flagged rows
-    are checkpointed so children and the counts reuse one computation.
+    reference must point at a loaded parent row. Each table's distinct rows are
+    shuffled and stored once, and all checks read only the columns they need.
     Returns (table_name, source_rows, distinct_rows, loaded_rows,
     quarantined_rows); the quarantine table holds (table_name, row as JSON,
     reasons).
     """
+    work = new_work_dir(spark, "distinct-rows")
+    warehouse = Warehouse(spark, warehouse_root)
+    snap = warehouse.begin()
+    distinct: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
-    flagged_all: dict[str, DataFrame] = {}
     for table in schemas.TABLES:
-        distinct = unique_rows(conform(tables[table], table))
-        key_sets = {schemas.PRIMARY_KEYS[table]: _keys_held_by_different_rows(distinct, schemas.PRIMARY_KEYS[table])}
+        key = schemas.PRIMARY_KEYS[table]
+        shared = F.col(key).isNotNull() & (F.count("*").over(Window.partitionBy(key)) > 1)
+        unique_rows_by(conform(tables[table], table), key).withColumn("_shared", shared).write.parquet(f"{work}/{table}")
+        stored = spark.read.parquet(f"{work}/{table}")
+        distinct[table] = stored.drop("_shared")
+        key_sets = {key: stored.where("_shared").select(F.col(key).alias(f"_dup_{key}")).distinct()}
         for column in schemas.UNIQUE.get(table, ()):
-            key_sets[column] = _repeated_values(distinct, column)
-        flagged = flag_rows(table, distinct, loaded, key_sets).checkpoint(eager=True)
-        flagged_all[table] = flagged
-        loaded[table] = flagged.where(F.size("_reasons") == 0).drop("_reasons")
-
-    warehouse = Warehouse(spark, warehouse_root)
-    quarantine = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            df.where(F.size("_reasons") > 0).select(
-                F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*[c for c in df.columns if c != "_reasons"])).alias("row"),
-                F.col("_reasons").alias("reasons"),
-            )
-            for name, df in flagged_all.items()
-        ],
-    )
-    warehouse.refresh(loaded, beside={"_quarantine": quarantine})
+            key_sets[column] = _repeated_values(distinct[table], column)
+        flagged = flag_rows(table, distinct[table], loaded, key_sets)
+        loaded[table] = warehouse.store(snap, table, flagged.where(F.size("_reasons") == 0))
+        flagged.where(F.size("_reasons") > 0).select(
+            F.lit(table).alias("table_name"),
+            F.to_json(F.struct(*distinct[table].columns)).alias("row"),
+            F.col("_reasons").alias("reasons"),
+        ).write.mode("append").parquet(f"{snap}/_quarantine")
+    warehouse.commit(snap)
     warehouse.register_views()
 
-    sources = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            tables[name].agg(F.count("*").alias("source_rows")).select(F.lit(name).alias("table_name"), "source_rows")
-            for name in schemas.TABLES
-        ],
-    )
-    outcomes = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            df.agg(
-                F.count("*").alias("distinct_rows"),
-                F.count_if(F.size("_reasons") == 0).alias("loaded_rows"),
-                F.count_if(F.size("_reasons") > 0).alias("quarantined_rows"),
-            ).select(F.lit(name).alias("table_name"), "distinct_rows", "loaded_rows", "quarantined_rows")
-            for name, df in flagged_all.items()
-        ],
-    )
-    return sources.join(outcomes, "table_name").select(
-        "table_name", "source_rows", "distinct_rows", "loaded_rows", "quarantined_rows"
+    def counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
+        each = [df.agg(F.count("*").alias(column)).select(F.lit(name).alias("table_name"), column) for name, df in frames.items()]
+        return reduce(DataFrame.unionByName, each)
+
+    refused = spark.read.parquet(f"{snap}/_quarantine").groupBy("table_name").agg(F.count("*").alias("refused"))
+    return (
+        counts({name: tables[name] for name in schemas.TABLES}, "source_rows")
+        .join(counts(distinct, "distinct_rows"), "table_name")
+        .join(counts(loaded, "loaded_rows"), "table_name")
+        .join(refused, "table_name", "left")
+        .select("table_name", "source_rows", "distinct_rows", "loaded_rows", F.coalesce("refused", F.lit(0)).cast("bigint").alias("quarantined_rows"))
     )
 
 
