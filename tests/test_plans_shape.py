@@ -54,3 +54,16 @@ def test_back_filled_totals_shuffle_each_table_once(spark, small_dir):
         assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("name, tables", [("product_sales", 2)])
+def test_lines_are_shuffled_once_into_a_fixed_number_of_tasks(spark, small_dir, name, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_NUM") == tables
+        assert "Exchange hashpartitioning(order_item_id" not in plan and "Exchange hashpartitioning(order_id" in plan
+        assert not [row for row in plan.splitlines() if "hashpartitioning(order_id" in row and "REPARTITION_BY_NUM" not in row]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -25,7 +25,7 @@ from tillroll.functions.columns import (
     month_key,
     normalized,
 )
-from tillroll.operators.common import top_k_per_group, unique_rows
+from tillroll.operators.common import top_k_per_group, unique_rows, unique_rows_by
 
 LOYALTY_RANK = {"bronze": 1, "silver": 2, "gold": 3, "platinum": 4}
 
@@ -446,8 +446,8 @@ def product_sales(products: DataFrame, items: DataFrame, orders: DataFrame) -> D
     Distinct counts are planned by Spark in two steps (first by product and
     value, then by product), so a best seller is spread over many tasks.
     """
-    order_user = unique_rows(orders, "order_id", "user_id")
-    lines = unique_rows(items, "order_item_id", "order_id", "product_id", "quantity", "line_total")
+    order_user = unique_rows_by(orders, "order_id", "order_id", "user_id")
+    lines = unique_rows_by(items, "order_id", "order_item_id", "order_id", "product_id", "quantity", "line_total")
     sold = (
         lines.join(order_user, "order_id", "left")
         .groupBy("product_id")
