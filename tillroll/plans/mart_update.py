@@ -20,6 +20,8 @@ from tillroll.sources import uploads
 from tillroll.sources.tables import Warehouse
 
 _COLUMNS = [part.split()[0] for part in MART_SCHEMA.split(", ")]
+# So many order ids take about 100 MB in every executor. More are joined by a shuffle of the tables.
+_BROADCAST_ORDERS = 4_000_000
 
 
 class StoredMart:
@@ -141,6 +143,8 @@ def update_sales_mart(
 
     tables = warehouse.read_all()
     touched = _touched_orders(accepted, tables[schemas.ORDERS]).checkpoint()
+    if touched.count() <= _BROADCAST_ORDERS:
+        touched = F.broadcast(touched)
     before = mart.read()
     now = F.struct(*_COLUMNS)
     old = before.join(touched, "order_id", "left_semi").select("order_item_id", now.alias("old"))
