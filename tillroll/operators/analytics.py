@@ -536,10 +536,10 @@ ORDER BY revenue DESC NULLS LAST, p.category
 
 def monthly_category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Units, line revenue and distinct orders per order month and category."""
-    order_month = unique_rows(orders, "order_id", "order_date").select(
+    order_month = unique_rows_by(orders, "order_id", "order_id", "order_date").select(
         "order_id", month_key("order_date").alias("order_month")
     )
-    lines = unique_rows(items, "order_item_id", "order_id", "product_id", "quantity", "line_total")
+    lines = unique_rows_by(items, "order_id", "order_item_id", "order_id", "product_id", "quantity", "line_total")
     return (
         lines.join(products.select("product_id", "category"), "product_id")
         .join(order_month, "order_id")
