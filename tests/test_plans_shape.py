@@ -56,7 +56,7 @@ def test_back_filled_totals_shuffle_each_table_once(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("name, tables", [("product_sales", 2), ("monthly_category_sales", 2)])
+@pytest.mark.parametrize("name, tables", [("product_sales", 2), ("monthly_category_sales", 2), ("revenue_by_category", 1)])
 def test_lines_are_shuffled_once_into_a_fixed_number_of_tasks(spark, small_dir, name, tables):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
