@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tillroll.llm import crf, secrets
 
 DOCS = (
     "doc_id long, text string, lang string, source string, n_chars long, draw string, copy int, size string, "
@@ -68,3 +72,17 @@ def test_rows_sharing_an_id_keep_their_texts(spark, docs):
     twice = docs.where("doc_id < 3").selectExpr("1L AS doc_id", *(f"`{c}`" for c in docs.columns[1:]))
     out = STAGES["near copies"](spark, twice.union(twice), "")
     assert len({r["text"] for r in out.collect()}) == out.count() == 3
+
+
+def test_masking_holds_few_texts_at_a_time():
+    # A password made up for the test, in every third text.
+    texts = [None if k % 7 == 0 else f'text {k} password = "hunter22x" end' if k % 3 == 0 else f"text {k}" for k in range(1203)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1203)), "text": texts})
+    nothing = crf.Crf(np.zeros((secrets.N_FEATURES, 3)), np.zeros((3, 3)))
+    masked = secrets.mask_secrets(SimpleNamespace(schema=None, mapInArrow=lambda rows, schema: rows), nothing)
+    parts = list(masked([batch]))
+    assert max(p.num_rows for p in parts) <= 500
+    rows = pa.Table.from_batches(parts).to_pydict()
+    assert rows["doc_id"] == list(range(1203))
+    assert [t is None for t in rows["text"]] == [t is None for t in texts]
+    assert all(("[secret]" in t) == ("hunter22x" in texts[k]) and "hunter22x" not in t for k, t in enumerate(rows["text"]) if t)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import pieces
+from tillroll.llm.text import chunks
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,26 @@ def test_every_segmentation_comes_with_its_pieces(spark, vocabulary):
         for way, score in zip(ways, row["scores"]):
             assert b"".join(vocabulary.as_bytes[k] for k in way).decode() == f" {text}"
             assert sum(score_of.get(k, pieces._BYTE_SCORE) for k in way) == pytest.approx(score)
+
+
+def test_memory_does_not_grow_with_the_batch(vocabulary):
+    # 8 MB of made-up prose: working on all of it at once takes some 160 MB.
+    draw = random.Random(3)
+    words = ["".join(draw.choices(["ka", "lo", "mi", "ru", "te"], k=draw.randint(1, 5))) for _ in range(3000)]
+    texts = pa.array([" ".join(draw.choices(words, k=300)) for _ in range(4000)])
+    table = pieces._Table(vocabulary)
+    tracemalloc.start()
+    n = sum(len(found[0]) for c in chunks(texts, pieces.CHUNK) for found in pieces._encode_chunk(c, vocabulary, table, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(texts)
+    assert peak < 50 << 20
+
+
+def test_parts_of_a_chunk_join_up(spark, vocabulary):
+    # Made-up texts: several parts of one chunk, with empty texts and nulls at the seams and one text longer than a part.
+    long = "one more house " * (pieces._PART // 15 + 1)
+    texts = ["", None, "a house", long[:-40], None, "", long, "", "the end", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = {r["doc_id"]: r["text"] for r in pieces.decode(pieces.encode(docs, vocabulary), vocabulary).collect()}
+    assert rows == {k: t or "" for k, t in enumerate(texts)}
